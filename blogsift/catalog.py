@@ -361,3 +361,11 @@ def approx_top_terms(spark, tables_dir):
 def approx_post_length_quantiles(spark, tables_dir):
     return sketches.approx_post_length_quantiles(_t(spark, tables_dir).post_tokens)
 
+
+
+def list_stopwords(spark, tables_dir):
+    return stopwords.list_stopwords(_t(spark, tables_dir).stopwords)
+
+
+def active_stopwords(spark, tables_dir):
+    return stopwords.active_stopwords(_t(spark, tables_dir).stopwords)
