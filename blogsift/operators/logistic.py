@@ -1,11 +1,12 @@
 """Binary logistic regression by deterministic full-batch gradient descent.
 
-The examples are materialised once with a reliable checkpoint, as rows of
+The examples are materialised once as a table in the shared folder, as rows of
 (y, multiplicity, bucket array, tf array), and cached.  Each iteration is one Spark
 job: every partition computes its partial gradient with numpy over the Arrow buffers
-of its rows (``mapInArrow``) and emits it as (bucket, g) rows, which a grouped sum
-combines with map-side partial aggregation.  Only ``width`` sums reach the driver, so
-neither the data nor the plan grows with the iteration count.
+of its rows (``mapInArrow``) and emits it as (bucket, g) rows.  With few partitions the
+driver adds those rows; with many, a grouped sum combines them on the executors so
+only ``width`` sums reach the driver.  Neither the data nor the plan grows with the
+iteration count.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blogsift.session import shared_dir
+from blogsift.session import materialise
 
 BROADCAST_WEIGHT_ROWS = 4_000_000
 # Settings used while the loop runs: the per-iteration plan is fixed and small, so
@@ -27,6 +28,9 @@ BROADCAST_WEIGHT_ROWS = 4_000_000
 LOOP_SETTINGS = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "4"}
 # Examples per partition of the cached training rows.
 EXAMPLES_PER_PARTITION = 200_000
+# Up to this many partitions the driver adds the per-partition gradients itself (at most
+# partitions x width values); beyond it a grouped sum merges them on the executors.
+DRIVER_MERGE_PARTITIONS = 64
 
 
 @dataclass
@@ -104,9 +108,8 @@ def fit_logistic(
     """
     spark = arrays.sparkSession
     names = class_names or ["0.0", "1.0"]
-    shared_dir(spark)
     saved = {k: spark.conf.get(k, None) for k in LOOP_SETTINGS}
-    fixed = arrays.checkpoint(eager=True)
+    fixed = materialise(arrays, "training-examples")
     n_rows = fixed.count()
     parts = max(1, math.ceil(n_rows / EXAMPLES_PER_PARTITION))
     cached = (fixed.repartition(parts) if parts != fixed.rdd.getNumPartitions() else fixed).persist(StorageLevel.MEMORY_AND_DISK)
@@ -118,16 +121,14 @@ def fit_logistic(
             return LogisticModel(w.tolist(), width, names, iterations=0)
         for k, v in LOOP_SETTINGS.items():
             spark.conf.set(k, v)
+        merge_on_driver = cached.rdd.getNumPartitions() <= DRIVER_MERGE_PARTITIONS
         for t in range(1, iterations + 1):
-            rows = (
-                cached.mapInArrow(partial_gradient(w), "bucket int, g double")
-                .groupBy("bucket")
-                .agg(F.sum("g").alias("g"))
-                .collect()
-            )
+            partials = cached.mapInArrow(partial_gradient(w), "bucket int, g double")
+            if not merge_on_driver:
+                partials = partials.groupBy("bucket").agg(F.sum("g").alias("g"))
             g = np.zeros(width)
-            for r in rows:
-                g[int(r["bucket"])] = float(r["g"])
+            for r in partials.collect():
+                g[int(r["bucket"])] += float(r["g"])
             g /= n
             shrink = step / math.sqrt(t)
             w_new = w * (1.0 - shrink * reg) - shrink * g

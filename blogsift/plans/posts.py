@@ -17,6 +17,7 @@ from blogsift.functions.sampling import keyed_split
 from blogsift.functions.text import is_kept, split_words
 from blogsift.operators import logistic, naive_bayes
 from blogsift.operators.features import CLASSIFIER_WIDTH
+from blogsift.session import materialise
 
 log = logging.getLogger(__name__)
 
@@ -74,6 +75,31 @@ def class_bucket_counts(examples: DataFrame, features: DataFrame) -> DataFrame:
     )
 
 
+def examples_from_features(
+    registry: DataFrame, features: DataFrame, seed: int = 1100, ratio: float = 0.7, normal_jobs=(1,), spam_jobs=(2,)
+) -> DataFrame:
+    """Post examples whose kept-token test reads the (url, label) keys of computed features.
+
+    Every URL with a kept token has at least one feature row (a null bucket when it has
+    no terms), so this equals ``post_examples`` without scanning the token tables again.
+    """
+    keys = features.select("url", "label").distinct()
+    rows = registry.where(F.col("job_id").isin(*[int(j) for j in normal_jobs])).select("url", F.lit(NORMAL).alias("label")).unionByName(
+        registry.where(F.col("job_id").isin(*[int(j) for j in spam_jobs])).select("url", F.lit(SPAM).alias("label"))
+    )
+    return rows.join(keys, ["url", "label"], "left_semi").select("url", "label", keyed_split("url", seed, ratio).alias("is_train"))
+
+
+def materialised_features(normal_tokens: DataFrame, spam_tokens: DataFrame, width: int = CLASSIFIER_WIDTH) -> DataFrame:
+    """``labelled_features`` computed once and written to the shared folder.
+
+    Training, evaluation and the example set all read these rows, so the token tables
+    are scanned and hashed once per job, and a lost executor re-reads the written
+    rows instead of recomputing the features.
+    """
+    return materialise(labelled_features(normal_tokens, spam_tokens, width), "post-features")
+
+
 @dataclass
 class TrainedPosts:
     model: naive_bayes.NaiveBayesModel
@@ -105,8 +131,8 @@ def train_posts_nb(
     """Fit Naive Bayes on the training posts; save it to ``model_path`` (never overwriting) when given."""
     from blogsift.sources.models import save_model
 
-    examples = post_examples(registry, normal_tokens, spam_tokens, seed, ratio)
-    features = labelled_features(normal_tokens, spam_tokens, width)
+    features = materialised_features(normal_tokens, spam_tokens, width)
+    examples = examples_from_features(registry, features, seed, ratio).persist()
     train = examples.where("is_train")
     model = naive_bayes.fit_naive_bayes(
         train.select("url", "label"),
@@ -148,7 +174,7 @@ def train_posts_lr(
     spam_jobs=(2, 3),
 ) -> logistic.LogisticModel:
     """Gradient-descent logistic regression on all post examples (spam side: jobs 2 and 3)."""
-    examples = post_examples(registry, normal_tokens, spam_tokens, normal_jobs=normal_jobs, spam_jobs=spam_jobs)
-    features = labelled_features(normal_tokens, spam_tokens, width).where(F.col("bucket").isNotNull())
-    arrays = logistic.example_arrays(examples.select("url", "label"), features, ["url", "label"])
+    features = materialised_features(normal_tokens, spam_tokens, width)
+    examples = examples_from_features(registry, features, normal_jobs=normal_jobs, spam_jobs=spam_jobs)
+    arrays = logistic.example_arrays(examples.select("url", "label"), features.where(F.col("bucket").isNotNull()), ["url", "label"])
     return logistic.fit_logistic(arrays, width, iterations, class_names=POST_CLASSES)

@@ -52,3 +52,16 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused path under the shared folder for one run's outputs."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialise(df, label: str):
+    """Write ``df`` once as a Parquet table under the shared folder and read it back.
+
+    This cuts the lineage: later jobs read the rows instead of recomputing them, and a
+    lost executor re-reads files rather than re-running the plan.  The plan is computed
+    exactly once, which an eager ``checkpoint()`` of an uncached frame does not ensure.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -50,12 +50,34 @@ def read_lines(spark: SparkSession, path: str, fmt: str = "text") -> DataFrame:
     raise ValueError(f"unknown line format {fmt!r}")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer partitions than the session has cores.
+
+    A Parquet file is split by row groups, so a table with few large row groups would
+    run CPU-heavy steps (splitting and hashing terms) on a handful of tasks.  A large
+    table already scans in many partitions and is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+# Tables whose rows carry CPU-heavy work per row.
+SPREAD_TABLES = ("post_tokens", "spam_tokens")
+
+
 class TableFolder:
-    """A folder holding one Parquet table per name, ``<root>/<name>.parquet``."""
+    """A folder holding one Parquet table per name, ``<root>/<name>.parquet``.
+
+    With ``spread`` the token tables are spread over all cores when their files have
+    fewer row groups than the session has cores; other tables keep their file order.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, spread: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.spread = spread
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
@@ -64,7 +86,10 @@ class TableFolder:
         declared = TABLE_SCHEMAS.get(name)
         if declared is None:
             return self.spark.read.parquet(self.path(name))
-        return read_checked(self.spark, self.path(name), declared)
+        df = read_checked(self.spark, self.path(name), declared)
+        if self.spread and name in SPREAD_TABLES:
+            return spread(df)
+        return df
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLE_SCHEMAS:
