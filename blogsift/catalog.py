@@ -369,3 +369,15 @@ def list_stopwords(spark, tables_dir):
 
 def active_stopwords(spark, tables_dir):
     return stopwords.active_stopwords(_t(spark, tables_dir).stopwords)
+
+
+def register_urls_stripped(spark, tables_dir, job_id: int = 3):
+    """Registration with every square bracket removed from the URLs first."""
+    target = ParquetTable(fresh_dir(spark, "registry"), REGISTRY)
+    return registration.register_urls(_t(spark, tables_dir).spam_tokens, target, job_id, strip=True)
+
+
+def noun_term_counts(spark, tables_dir):
+    """Occurrences per (name, type) of the common-noun tokens of the spam table."""
+    nouns = tokens.keep_nouns(_t(spark, tables_dir).spam_tokens)
+    return nouns.groupBy("name", "type").agg(F.count(F.lit(1)).alias("count"))

@@ -432,7 +432,10 @@ UNION ALL
 SELECT url, name, type, pos, 'spam' AS source FROM spam_tokens WHERE name IS NOT NULL AND type IS NOT NULL
 """
 
+NOUN_TERM_COUNTS_SQL = "SELECT name, type, count(*)::BIGINT AS count FROM spam_tokens WHERE type = 'NNG' GROUP BY name, type"
+
 ORACLES = {
+    "noun_term_counts": NOUN_TERM_COUNTS_SQL,
     "lines_containing": LINES_CONTAINING_SQL,
     "extract_messages": EXTRACT_MESSAGES_SQL,
     "distinct_lines": DISTINCT_LINES_SQL,
