@@ -14,7 +14,8 @@ from blogsift.operators.features import (
     hash_posts,
     hashed_counts,
 )
-from blogsift.plans.posts import post_features
+from blogsift.operators.tokens import kept_tokens
+from blogsift.session import materialise
 
 
 def tokenize_sentences(sentences: DataFrame) -> DataFrame:
@@ -47,18 +48,20 @@ def preview_features(sentences: DataFrame, n: int = 3, width: int = SENTENCE_WID
     return rows.select("sentence_id", "label", "bucket", "tfidf")
 
 
+def count_posts(tokens: DataFrame) -> int:
+    """Posts with at least one kept token: a distinct count over the scan, with no term hashing."""
+    return kept_tokens(tokens).select("url").distinct().count()
+
+
 def fit_idf_posts(tokens: DataFrame, width: int = CLASSIFIER_WIDTH) -> DataFrame:
     """IDF per classifier bucket over every post with a kept token."""
-    feats = post_features(tokens, width)
-    n_docs = feats.select("url").distinct().count()
-    return fit_idf(feats.where(F.col("bucket").isNotNull()), n_docs, width)
+    return fit_idf(hash_posts(tokens, width), count_posts(tokens), width)
 
 
 def tfidf_posts(tokens: DataFrame, width: int = CLASSIFIER_WIDTH) -> DataFrame:
-    feats = post_features(tokens, width)
-    n_docs = feats.select("url").distinct().count()
-    tf = feats.where(F.col("bucket").isNotNull())
-    return apply_idf(tf, fit_idf(tf, n_docs, width)).select("url", "bucket", "tf", "tfidf")
+    """(url, bucket, tf, tfidf) over the classifier buckets; the counts are written once and read twice."""
+    tf = materialise(hash_posts(tokens, width), "post-tf")
+    return apply_idf(tf, fit_idf(tf, count_posts(tokens), width)).select("url", "bucket", "tf", "tfidf")
 
 
 __all__ = [
