@@ -6,7 +6,8 @@ job: every partition computes its partial gradient with numpy over the Arrow buf
 of its rows (``mapInArrow``) and emits it as (bucket, g) rows.  With few partitions the
 driver adds those rows; with many, a grouped sum combines them on the executors so
 only ``width`` sums reach the driver.  Neither the data nor the plan grows with the
-iteration count.
+iteration count.  When all examples fit in one partition (at most
+``EXAMPLES_PER_PARTITION``), that partition's task runs every step in one job instead.
 """
 
 from __future__ import annotations
@@ -62,27 +63,41 @@ def example_arrays(examples: DataFrame, features: DataFrame, ids: list[str]) ->
     )
 
 
+def _csr(rb: pa.RecordBatch):
+    """(y, mult, row index per entry, bucket per entry, tf per entry) from one Arrow batch."""
+    y = rb.column("y").to_numpy(zero_copy_only=False)
+    m = rb.column("mult").to_numpy(zero_copy_only=False)
+    b, v = rb.column("b"), rb.column("v")
+    b_off, v_off = b.offsets.to_numpy(), v.offsets.to_numpy()
+    bi = b.values.to_numpy(zero_copy_only=False)[b_off[0] : b_off[-1]].astype(np.int64)
+    vv = v.values.to_numpy(zero_copy_only=False)[v_off[0] : v_off[-1]]
+    rows = np.repeat(np.arange(len(y)), np.diff(b_off))
+    return y, m, rows, bi, vv
+
+
+def _gradient_sum(w: np.ndarray, y, m, rows, bi, vv) -> np.ndarray:
+    margin = np.bincount(rows, weights=w[bi] * vv, minlength=len(y))
+    err = (1.0 / (1.0 + np.exp(-margin)) - y) * m
+    return np.bincount(bi, weights=err[rows] * vv, minlength=len(w))
+
+
+def _step(w: np.ndarray, g: np.ndarray, t: int, step: float, reg: float) -> np.ndarray:
+    shrink = step / math.sqrt(t)
+    return w * (1.0 - shrink * reg) - shrink * g
+
+
+def _converged(w_new: np.ndarray, w: np.ndarray, t: int, tol: float) -> bool:
+    return t > 1 and float(np.linalg.norm(w_new - w)) < tol * max(float(np.linalg.norm(w_new)), 1.0)
+
+
 def partial_gradient(w: np.ndarray):
     """A ``mapInArrow`` function: sum of (sigmoid(w.x) - y) * mult * x over one partition."""
-    width = len(w)
 
     def run(batches):
-        g = np.zeros(width)
+        g = np.zeros(len(w))
         for rb in batches:
-            if rb.num_rows == 0:
-                continue
-            y = rb.column("y").to_numpy(zero_copy_only=False)
-            m = rb.column("mult").to_numpy(zero_copy_only=False)
-            b, v = rb.column("b"), rb.column("v")
-            offsets = b.offsets.to_numpy()
-            lens = np.diff(offsets)
-            start = offsets[0]
-            bi = b.values.to_numpy(zero_copy_only=False)[start : offsets[-1]].astype(np.int64)
-            vv = v.values.to_numpy(zero_copy_only=False)[v.offsets.to_numpy()[0] : v.offsets.to_numpy()[-1]]
-            rows = np.repeat(np.arange(len(y)), lens)
-            margin = np.bincount(rows, weights=w[bi] * vv, minlength=len(y))
-            err = (1.0 / (1.0 + np.exp(-margin)) - y) * m
-            g += np.bincount(bi, weights=err[rows] * vv, minlength=width)
+            if rb.num_rows:
+                g += _gradient_sum(w, *_csr(rb))
         nz = np.nonzero(g)[0]
         yield pa.RecordBatch.from_arrays(
             [pa.array(nz.astype(np.int32), pa.int32()), pa.array(g[nz], pa.float64())], names=["bucket", "g"]
@@ -91,6 +106,35 @@ def partial_gradient(w: np.ndarray):
     return run
 
 
+def whole_descent(width: int, iterations: int, step: float, reg: float, tol: float):
+    """A ``mapInArrow`` function running every step over one partition that holds all examples.
+
+    Used only when the examples fit in a single partition (at most
+    ``EXAMPLES_PER_PARTITION``); the arithmetic is that of the distributed loop.
+    """
+
+    def run(batches):
+        parts = [_csr(rb) for rb in batches if rb.num_rows]
+        w = np.zeros(width)
+        done = 0
+        n = sum(float(p[1].sum()) for p in parts)
+        if n > 0:
+            for t in range(1, iterations + 1):
+                g = sum((_gradient_sum(w, *p) for p in parts), np.zeros(width)) / n
+                w_new = _step(w, g, t, step, reg)
+                done = t
+                stop = _converged(w_new, w, t, tol)
+                w = w_new
+                if stop:
+                    break
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.arange(width, dtype=np.int32)), pa.array(w), pa.array(np.full(width, done, dtype=np.int32))],
+            names=["bucket", "w", "steps"],
+        )
+
+    return run
+
+
 def fit_logistic(
     arrays: DataFrame,
     width: int,
@@ -113,7 +157,15 @@ def fit_logistic(
     n_rows = fixed.count()
     parts = max(1, math.ceil(n_rows / EXAMPLES_PER_PARTITION))
     cached = (fixed.repartition(parts) if parts != fixed.rdd.getNumPartitions() else fixed).persist(StorageLevel.MEMORY_AND_DISK)
+    # parts is 1 only when every example fits the per-partition bound; then the task that
+    # holds them runs all steps, which saves one Spark job per step.
     try:
+        if parts == 1:
+            rows = cached.mapInArrow(whole_descent(width, iterations, step, reg, tol), "bucket int, w double, steps int").collect()
+            w = np.zeros(width)
+            for r in rows:
+                w[int(r["bucket"])] = float(r["w"])
+            return LogisticModel(w.tolist(), width, names, iterations=int(rows[0]["steps"]) if rows else 0)
         n = cached.agg(F.sum("mult")).first()[0] or 0.0
         w = np.zeros(width)
         done = 0
@@ -129,13 +181,11 @@ def fit_logistic(
             g = np.zeros(width)
             for r in partials.collect():
                 g[int(r["bucket"])] += float(r["g"])
-            g /= n
-            shrink = step / math.sqrt(t)
-            w_new = w * (1.0 - shrink * reg) - shrink * g
+            w_new = _step(w, g / n, t, step, reg)
             done = t
-            diff = float(np.linalg.norm(w_new - w))
+            stop = _converged(w_new, w, t, tol)
             w = w_new
-            if t > 1 and diff < tol * max(float(np.linalg.norm(w_new)), 1.0):
+            if stop:
                 break
         return LogisticModel(w.tolist(), width, names, iterations=done)
     finally:
