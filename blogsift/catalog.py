@@ -218,8 +218,8 @@ def post_examples(spark, tables_dir):
 
 def class_bucket_counts(spark, tables_dir):
     t = _t(spark, tables_dir)
-    ex = posts.post_examples(t.blog_registry, t.post_tokens, t.spam_tokens)
-    return posts.class_bucket_counts(ex, posts.labelled_features(t.post_tokens, t.spam_tokens))
+    feats = posts.materialised_features(t.post_tokens, t.spam_tokens)
+    return posts.class_bucket_counts(posts.examples_from_features(t.blog_registry, feats), feats)
 
 
 def _trained(spark, tables_dir, model_path=None) -> posts.TrainedPosts:
@@ -381,3 +381,15 @@ def noun_term_counts(spark, tables_dir):
     """Occurrences per (name, type) of the common-noun tokens of the spam table."""
     nouns = tokens.keep_nouns(_t(spark, tables_dir).spam_tokens)
     return nouns.groupBy("name", "type").agg(F.count(F.lit(1)).alias("count"))
+
+
+def stopwords_from_database(spark, settings, table: str = "stopwords", active_only: bool = False):
+    """Stopword names read through JDBC with caller-supplied settings.
+
+    With ``active_only`` the flag condition is sent to the database with the query.
+    """
+    from blogsift.schemas import STOPWORDS
+    from blogsift.sources.sinks import JdbcTable
+
+    rows = JdbcTable(settings, table, STOPWORDS).read(spark)
+    return stopwords.active_stopwords(rows) if active_only else stopwords.list_stopwords(rows)

@@ -6,8 +6,6 @@ with documents times buckets; dense vectors are never built.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,23 +31,9 @@ def hashed_counts(df: DataFrame, ids: list[str], terms: Column, width: int, meth
     )
 
 
-def post_terms(tokens: DataFrame) -> Column:
-    """Terms of one token row: its text split at single spaces (see ``split_words``)."""
-    return split_words("name")
-
-
-def kept_term_rows(tokens: DataFrame, width: int = CLASSIFIER_WIDTH, ids=("url",)) -> DataFrame:
-    """Term occurrences of the kept tokens, one row per (ids..., bucket) occurrence."""
-    return term_rows(tokens.where(is_kept()), list(ids), split_words("name"), width)
-
-
 def hash_posts(tokens: DataFrame, width: int = CLASSIFIER_WIDTH) -> DataFrame:
     """Term counts per (url, bucket) over kept tokens; repeated rows all count."""
-    return (
-        kept_term_rows(tokens, width)
-        .groupBy("url", "bucket")
-        .agg(F.count(F.lit(1)).cast("double").alias("tf"))
-    )
+    return hashed_counts(tokens.where(is_kept()), ["url"], split_words("name"), width)
 
 
 def hash_texts(df: DataFrame, id_col: str, text_col: str, width: int = CLASSIFIER_WIDTH) -> DataFrame:
@@ -81,6 +65,3 @@ def apply_idf(tf: DataFrame, idf: DataFrame) -> DataFrame:
         "tfidf", F.col("tf") * F.col("idf")
     ).drop("idf")
 
-
-def ln_ratio(n: int, d: int) -> float:
-    return math.log((n + 1.0) / (d + 1.0))

@@ -56,7 +56,7 @@ def assemble_documents(tokens: DataFrame, chunk: int = ASSEMBLY_CHUNK) -> DataFr
     split over many tasks: tokens are first joined per (url, pos chunk), then the
     chunk texts are joined per url in chunk order.
     """
-    kept = kept_tokens(tokens).select("url", "name", "pos", F.floor(F.col("pos") / chunk).alias("chunk"))
+    kept = kept_tokens(tokens).select("url", "name", "pos", F.expr(f"pos div {int(chunk)}").alias("chunk"))
     pieces = kept.groupBy("url", "chunk").agg(
         F.array_sort(F.collect_list(F.struct("pos", "name"))).alias("toks")
     ).select(
