@@ -33,6 +33,19 @@ def tokens_for_url(tokens: DataFrame, url: str) -> DataFrame:
     return exclude_tags(tokens.where(F.col("url") == F.lit(url))).select("name", "pos")
 
 
+# The tag-filtered lookup of one post's tokens, in SQL over a view named post_tokens,
+# with the URL bound as a parameter rather than written into the text.
+TOKENS_FOR_URL_QUERY = (
+    "SELECT name, pos FROM post_tokens WHERE url = :url AND type IS NOT NULL "
+    "AND type NOT IN ('SF', 'SN', 'SSO', 'JKB', 'JKS', 'JKO', 'JKG', 'JX', 'EC', 'ETM')"
+)
+
+
+def tokens_for_url_sql(spark, url: str) -> DataFrame:
+    """``tokens_for_url`` through SQL on the registered ``post_tokens`` view."""
+    return spark.sql(TOKENS_FOR_URL_QUERY, args={"url": url})
+
+
 def distinct_urls(tokens: DataFrame) -> DataFrame:
     """Each URL of a token table once, with no tag filter."""
     return tokens.select("url").distinct()

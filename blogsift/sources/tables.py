@@ -91,6 +91,12 @@ class TableFolder:
             return spread(df)
         return df
 
+    def register_views(self, names=tuple(TABLE_SCHEMAS)) -> list[str]:
+        """Register each table as a temporary view under its own name, for SQL queries."""
+        for name in names:
+            self.table(name).createOrReplaceTempView(name)
+        return list(names)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLE_SCHEMAS:
             return self.table(name)

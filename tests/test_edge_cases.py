@@ -131,3 +131,15 @@ def test_examples_do_not_depend_on_partitioning(spark, small, parts):
     ex = posts.post_examples(t["blog_registry"], t["post_tokens"], t["spam_tokens"])
     base = posts.post_examples(*[spark.read.parquet(f"{small}/{n}.parquet") for n in ("blog_registry", "post_tokens", "spam_tokens")])
     assert sorted(map(tuple, ex.collect())) == sorted(map(tuple, base.collect()))
+
+
+def test_sql_view_lookup_binds_the_url(spark, small):
+    from blogsift.sources.tables import TableFolder
+
+    folder = TableFolder(spark, small)
+    folder.register_views(["post_tokens"])
+    url = folder.post_tokens.select("url").first()["url"]
+    via_sql = sorted(map(tuple, tokens.tokens_for_url_sql(spark, url).collect()), key=repr)
+    via_frame = sorted(map(tuple, tokens.tokens_for_url(folder.post_tokens, url).collect()), key=repr)
+    assert via_sql == via_frame
+    assert tokens.tokens_for_url_sql(spark, "x' OR '1'='1").count() == 0
