@@ -11,3 +11,19 @@ def keyed_split(key: str | Column, seed: int = 1100, ratio: float = 0.7) -> Colu
     k = F.col(key) if isinstance(key, str) else key
     head = F.substring(F.md5(F.concat(F.lit(f"{seed}:"), k)), 1, 8)
     return F.conv(head, 16, 10).cast("bigint") < F.lit(float(ratio) * 4294967296.0)
+
+
+def train_test_split(df, key: str, seed: int = 1100, ratio: float = 0.7, method: str = "keyed"):
+    """(train, test) frames.
+
+    ``keyed`` assigns each row by ``keyed_split`` of ``key``, so the split survives any
+    repartitioning or reordering.  ``random`` is Spark's ``randomSplit``, whose rows
+    change when the input's partitioning or order changes.
+    """
+    if method == "keyed":
+        flag = keyed_split(key, seed, ratio)
+        return df.where(flag), df.where(~flag)
+    if method == "random":
+        train, test = df.randomSplit([ratio, 1.0 - ratio], seed)
+        return train, test
+    raise ValueError(f"unknown split method {method!r}")

@@ -80,3 +80,14 @@ def test_fields(spark, line, msg, label):
 def test_strip_brackets(spark):
     assert one(spark, strip_brackets("t"), "https://example.com/?a[]=1") == "https://example.com/?a=1"
     assert one(spark, strip_brackets("t"), "[https://x.example.com/1]") == "https://x.example.com/1"
+
+
+def test_train_test_split_is_complete_and_disjoint(spark, small):
+    from blogsift.functions.sampling import train_test_split
+
+    lines = spark.read.parquet(f"{small}/message_lines.parquet").select("value").distinct()
+    for method in ("keyed", "random"):
+        train, test = train_test_split(lines, "value", method=method)
+        a = {r["value"] for r in train.collect()}
+        b = {r["value"] for r in test.collect()}
+        assert not (a & b) and len(a) + len(b) == lines.count()
