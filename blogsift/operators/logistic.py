@@ -13,16 +13,21 @@ iteration count.  When all examples fit in one partition (at most
 from __future__ import annotations
 
 import math
+import sys
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blogsift.session import materialise
 
+# The gradient functions run in Python workers; sending this module's functions by value
+# means executors need only numpy and pyarrow, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 BROADCAST_WEIGHT_ROWS = 4_000_000
 # Settings used while the loop runs: the per-iteration plan is fixed and small, so
 # runtime re-planning only adds latency, and the gradient has at most ``width`` rows.
