@@ -239,8 +239,7 @@ def posts_nb_confusion(spark, tables_dir):
 
 
 def score_posts_nb(spark, tables_dir):
-    t = _t(spark, tables_dir)
-    return posts.score_posts(t.post_tokens, t.spam_tokens, _trained(spark, tables_dir).model)
+    return posts.score_trained_posts(_trained(spark, tables_dir))
 
 
 def train_posts_lr(spark, tables_dir, model_path: str | None = None):

@@ -164,6 +164,18 @@ def score_posts(normal_tokens: DataFrame, spam_tokens: DataFrame, model: naive_b
     return naive_bayes.predict_terms(normal.unionByName(spam), ["source", "url"], model)
 
 
+def score_trained_posts(trained: "TrainedPosts") -> DataFrame:
+    """``score_posts`` over the features already computed for training.
+
+    Feature rows with label 0.0 come from the normal table and 1.0 from the spam table,
+    so the source of each post is its label and no token is hashed again.
+    """
+    feats = trained.features.select(
+        F.when(F.col("label") == NORMAL, F.lit("normal")).otherwise(F.lit("spam")).alias("source"), "url", "bucket", "tf"
+    )
+    return naive_bayes.predict_terms(feats, ["source", "url"], trained.model)
+
+
 def train_posts_lr(
     registry: DataFrame,
     normal_tokens: DataFrame,

@@ -434,7 +434,7 @@ SELECT url, name, type, pos, 'spam' AS source FROM spam_tokens WHERE name IS NOT
 
 NOUN_TERM_COUNTS_SQL = "SELECT name, type, count(*)::BIGINT AS count FROM spam_tokens WHERE type = 'NNG' GROUP BY name, type"
 
-ORACLES = {
+QUERY_SQL = {
     "noun_term_counts": NOUN_TERM_COUNTS_SQL,
     "lines_containing": LINES_CONTAINING_SQL,
     "extract_messages": EXTRACT_MESSAGES_SQL,

@@ -3,11 +3,11 @@
 import pytest
 
 from blogsift import catalog
-from blogsift.reference_sql import ORACLES
+from blogsift.reference_sql import QUERY_SQL
 from tests.compare import compare, duck
 
 # Queries whose Spark side lives in the catalog; the others need staged inputs.
-CATALOG_QUERIES = sorted(name for name in ORACLES if hasattr(catalog, name))
+CATALOG_QUERIES = sorted(name for name in QUERY_SQL if hasattr(catalog, name))
 # The dirtiest cases, repeated over the table copy with nulls and repeated keys.
 ODD_QUERIES = [
     "assemble_documents",
@@ -35,11 +35,11 @@ def odd_db(data_root):
 
 @pytest.mark.parametrize("name", CATALOG_QUERIES)
 def test_matches_reference_sql(spark, small, small_db, name):
-    extra, missing = compare(getattr(catalog, name)(spark, small), small_db, ORACLES[name])
+    extra, missing = compare(getattr(catalog, name)(spark, small), small_db, QUERY_SQL[name])
     assert not extra and not missing, (list(extra.items())[:3], list(missing.items())[:3])
 
 
 @pytest.mark.parametrize("name", ODD_QUERIES)
 def test_matches_reference_sql_on_dirty_tables(spark, data_root, odd_db, name):
-    extra, missing = compare(getattr(catalog, name)(spark, f"{data_root}/odd"), odd_db, ORACLES[name])
+    extra, missing = compare(getattr(catalog, name)(spark, f"{data_root}/odd"), odd_db, QUERY_SQL[name])
     assert not extra and not missing, (list(extra.items())[:3], list(missing.items())[:3])
