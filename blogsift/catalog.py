@@ -17,7 +17,7 @@ from blogsift.functions.text import split_words as split_terms
 from blogsift.operators import features, messages, predictions, registry, sketches, stopwords, tokens
 from blogsift.plans import ingest, posts, scoring, tfidf
 from blogsift.plans import messages as msg_plans
-from blogsift.plans import registration
+from blogsift.plans import registration, spam_filter
 from blogsift.schemas import PREDICTIONS, REGISTRY
 from blogsift.session import fresh_dir
 from blogsift.sources.models import load_model, save_model
@@ -288,10 +288,8 @@ def nightly_train_and_score(spark, tables_dir, model_path: str | None = None, pr
 
 
 def learn_post_spam_filter(spark, tables_dir):
-    from blogsift.plans.spam_filter import learn_post_spam_filter as learn
-
     t = _t(spark, tables_dir)
-    return learn(t.blog_registry, t.post_tokens, t.spam_tokens)
+    return spam_filter.learn_post_spam_filter(t.blog_registry, t.post_tokens, t.spam_tokens)
 
 
 # Registration -------------------------------------------------------------------------

@@ -132,6 +132,8 @@ def train_posts_nb(
     from blogsift.sources.models import save_model
 
     features = materialised_features(normal_tokens, spam_tokens, width)
+    # One row per registry row, read by the fit and by every evaluation; kept cached
+    # (spilling to disk when memory is short) for the life of the returned object.
     examples = examples_from_features(registry, features, seed, ratio).persist()
     train = examples.where("is_train")
     model = naive_bayes.fit_naive_bayes(
