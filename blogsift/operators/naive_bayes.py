@@ -118,7 +118,8 @@ def fit_naive_bayes(
     return fit_from_sums(counts, sums, width, labels, class_names)
 
 
-def _argmax(scores: list[Column], labels: list[float]) -> Column:
+def best_label(scores: list[Column], labels: list[float]) -> Column:
+    """The label of the highest score; on equal scores the lower label (labels ascend)."""
     if len(scores) == 1:
         return F.lit(labels[0])
     best = F.greatest(*scores)
@@ -128,7 +129,8 @@ def _argmax(scores: list[Column], labels: list[float]) -> Column:
     return out
 
 
-def _theta(model: NaiveBayesModel, spark: SparkSession) -> DataFrame:
+def model_table(model: NaiveBayesModel, spark: SparkSession) -> DataFrame:
+    """Per-bucket log-likelihoods, marked for broadcast when classes x width is within the bound."""
     table = model.theta_columns(spark)
     if model.width * len(model.labels) <= BROADCAST_MODEL_ROWS:
         return F.broadcast(table)
@@ -146,13 +148,13 @@ def predict_terms(term_rows: DataFrame, ids: list[str], model: NaiveBayesModel,
     spark = term_rows.sparkSession
     weight = F.col("tf") if "tf" in term_rows.columns else F.lit(1.0)
     c = len(model.labels)
-    joined = term_rows.join(_theta(model, spark), "bucket", "left")
+    joined = term_rows.join(model_table(model, spark), "bucket", "left")
     aggs = [F.sum(weight * F.col(f"theta_{i}")).alias(f"s_{i}") for i in range(c)]
     if valid:
         aggs.append(F.max(F.col(valid).cast("int")).alias("_valid"))
     scored = joined.groupBy(*ids).agg(*aggs)
     scores = [F.lit(model.log_prior[i]) + F.coalesce(F.col(f"s_{i}"), F.lit(0.0)) for i in range(c)]
-    pred = _argmax(scores, model.labels)
+    pred = best_label(scores, model.labels)
     if valid:
         pred = F.when(F.col("_valid") == 1, pred)
     return scored.select(*ids, pred.cast("double").alias("prediction"))

@@ -44,4 +44,5 @@ def stopword_conflicts(stopwords: DataFrame) -> DataFrame:
 def stopword_candidates(tokens: DataFrame, stopwords: DataFrame, k: int = 500) -> DataFrame:
     """Top-``k`` terms whose name no active stopword matches exactly, with their original rank."""
     active = active_stopwords(stopwords).distinct()
-    return top_terms(tokens, k).join(F.broadcast(active), "name", "left_anti").select("rank", "name", "type", "count")
+    # No broadcast hint: adaptive execution broadcasts the list when its runtime size is small.
+    return top_terms(tokens, k).join(active, "name", "left_anti").select("rank", "name", "type", "count")
