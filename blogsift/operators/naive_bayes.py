@@ -109,12 +109,19 @@ def fit_naive_bayes(
     labels: list[float] | None = None,
     class_names: list[str] | None = None,
 ) -> NaiveBayesModel:
-    """Fit on ``examples`` (ids, label) with long-form ``features`` (ids, bucket, tf)."""
-    counts = {float(r["label"]): int(r["n_examples"]) for r in class_counts(examples).collect()}
-    sums = {
-        (float(r["label"]), int(r["bucket"])): float(r["total"])
-        for r in class_bucket_sums(examples, features, ids).collect()
-    }
+    """Fit on ``examples`` (ids, label) with long-form ``features`` (ids, bucket, tf).
+
+    Class sizes and bucket sums are gathered in one job; a class size travels as a row
+    with bucket -1.
+    """
+    sizes = class_counts(examples).select("label", F.lit(-1).alias("bucket"), F.col("n_examples").cast("double").alias("total"))
+    counts: dict[float, int] = {}
+    sums: dict[tuple[float, int], float] = {}
+    for r in sizes.unionByName(class_bucket_sums(examples, features, ids)).collect():
+        if r["bucket"] == -1:
+            counts[float(r["label"])] = int(r["total"])
+        else:
+            sums[(float(r["label"]), int(r["bucket"]))] = float(r["total"])
     return fit_from_sums(counts, sums, width, labels, class_names)
 
 
