@@ -24,6 +24,12 @@ def build_session(master: str | None = None, app_name: str = "blogsift", shuffle
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Streaming state (seen URLs, running counts) lives in RocksDB on local disk rather
+        # than in executor memory, so it can grow with the number of distinct keys.
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
