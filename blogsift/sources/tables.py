@@ -25,11 +25,13 @@ def check_schema(found: T.StructType, declared: T.StructType, where: str) -> Non
 def read_checked(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:
     """Read a Parquet table after checking its footer schema against ``declared``.
 
-    Only file footers are read for the check; the returned frame scans with the
-    declared schema, so column pruning and filter pushdown still reach the files.
+    The files are listed once; the check reads only footers, and the returned frame
+    selects the declared columns, so column pruning and filter pushdown still reach
+    the files.
     """
-    check_schema(spark.read.parquet(path).schema, declared, path)
-    return spark.read.schema(declared).parquet(path)
+    df = spark.read.parquet(path)
+    check_schema(df.schema, declared, path)
+    return df.select(*[f.name for f in declared.fields])
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
