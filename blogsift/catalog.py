@@ -20,7 +20,7 @@ from blogsift.plans import messages as msg_plans
 from blogsift.plans import registration, spam_filter
 from blogsift.schemas import PREDICTIONS, REGISTRY
 from blogsift.session import fresh_dir
-from blogsift.sources.models import load_model, save_model
+from blogsift.sources.models import load_model, model_exists, save_model
 from blogsift.sources.sinks import ParquetTable
 from blogsift.sources.tables import TableFolder
 
@@ -278,11 +278,16 @@ def score_job_nb_counted(spark, tables_dir, model_id: str = DEFAULT_MODEL_ID):
 
 
 def nightly_train_and_score(spark, tables_dir, model_path: str | None = None, prediction_log: str | None = None):
-    """Train and save the post model, report accuracy, reload it and log verdicts for job 3."""
+    """Train and save the post model, report accuracy, reload it and log verdicts for job 3.
+
+    A restart with the same model path finds the saved model, skips training, and logs
+    only the URLs the first run did not reach.
+    """
     t = _t(spark, tables_dir)
     path = model_path or fresh_dir(spark, "model-nb")
-    trained = posts.train_posts_nb(t.blog_registry, t.post_tokens, t.spam_tokens, model_path=path)
-    posts.report_accuracy(trained)
+    if not model_exists(spark, path):
+        trained = posts.train_posts_nb(t.blog_registry, t.post_tokens, t.spam_tokens, model_path=path)
+        posts.report_accuracy(trained)
     log = ParquetTable(prediction_log or fresh_dir(spark, "prediction-log"), PREDICTIONS)
     return scoring.score_job_nb(t.blog_registry, t.post_tokens, t.spam_tokens, path, log, resume=True)
 

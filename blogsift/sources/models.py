@@ -48,6 +48,17 @@ def save_model(spark: SparkSession, model, path: str) -> str:
     return path
 
 
+def model_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a saved model is readable at ``path``."""
+    try:
+        spark.read.schema(MODEL_SCHEMA).parquet(path).limit(1).collect()
+        return True
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return False
+        raise
+
+
 def load_model(spark: SparkSession, path: str, kind: str | None = None, width: int | None = None, hash_name: str | None = None):
     """Read a saved model and check its settings against the expected ones."""
     df = spark.read.schema(MODEL_SCHEMA).parquet(path)
