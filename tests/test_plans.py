@@ -45,3 +45,23 @@ def test_scoring_aggregates_partially_before_the_shuffle(spark, small):
 def test_distinct_counts_use_two_level_aggregation(spark, small):
     text = plan(catalog.registry_summary(spark, small))
     assert "Expand" not in text
+
+
+def _jobs_for(spark, group: str, run) -> int:
+    sc = spark.sparkContext
+    sc.setJobGroup(group, group)
+    try:
+        run()
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    return len(sc.statusTracker().getJobIdsForGroup(group))
+
+
+def test_job_count_does_not_grow_with_the_number_of_posts(spark, data_root):
+    def train(path):
+        t = TableFolder(spark, path)
+        return lambda: posts.train_posts_nb(t.blog_registry, t.post_tokens, t.spam_tokens).confusion().collect()
+
+    small_jobs = _jobs_for(spark, "train-small", train(f"{data_root}/sf0.001"))
+    larger_jobs = _jobs_for(spark, "train-larger", train(f"{data_root}/sf0.01"))
+    assert small_jobs == larger_jobs
