@@ -143,3 +143,24 @@ def test_sql_view_lookup_binds_the_url(spark, small):
     via_frame = sorted(map(tuple, tokens.tokens_for_url(folder.post_tokens, url).collect()), key=repr)
     assert via_sql == via_frame
     assert tokens.tokens_for_url_sql(spark, "x' OR '1'='1").count() == 0
+
+
+def test_scoring_rejects_a_model_of_another_kind_or_width(spark, small, workdir):
+    from blogsift.operators import logistic, naive_bayes
+    from blogsift.schemas import PREDICTIONS
+    from blogsift.sources.models import ModelMismatch, save_model
+    from blogsift.sources.sinks import ParquetTable
+    from blogsift.sources.tables import TableFolder
+
+    t = TableFolder(spark, small)
+    log = ParquetTable(f"{workdir}/log", PREDICTIONS)
+    lr_path = f"{workdir}/lr"
+    save_model(spark, logistic.LogisticModel([0.0] * 1000, 1000, ["normal", "spam"]), lr_path)
+    with pytest.raises(ModelMismatch):
+        scoring.score_job_nb(t.blog_registry, t.post_tokens, t.spam_tokens, lr_path, log)
+    narrow_path = f"{workdir}/narrow"
+    narrow = naive_bayes.NaiveBayesModel([0.0, 1.0], ["normal", "spam"], [-0.7, -0.7], [[-3.0] * 20, [-3.0] * 20], 20)
+    save_model(spark, narrow, narrow_path)
+    with pytest.raises(ModelMismatch):
+        scoring.score_job_nb(t.blog_registry, t.post_tokens, t.spam_tokens, narrow_path, log)
+    assert log.read(spark).count() == 0
