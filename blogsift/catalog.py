@@ -152,15 +152,16 @@ def messages_nb_accuracy(spark, tables_dir):
     return msg_plans.train_messages_nb(_t(spark, tables_dir).message_lines).accuracy()
 
 
-def classify_messages_nb(spark, tables_dir):
+def classify_messages_nb(spark, tables_dir, ratio: float = 0.7, seed: int = 1100):
+    """Label the probes; the held-out accuracy of the model is printed."""
     t = _t(spark, tables_dir)
-    preds, _ = msg_plans.classify_messages_nb(t.message_lines, t.probe_texts)
+    preds, _ = msg_plans.classify_messages_nb(t.message_lines, t.probe_texts, seed, ratio)
     return preds
 
 
-def classify_messages_nb_by_field(spark, tables_dir):
+def classify_messages_nb_by_field(spark, tables_dir, ratio: float = 0.7, seed: int = 1100):
     t = _t(spark, tables_dir)
-    preds, _ = msg_plans.classify_messages_nb(t.message_lines, t.probe_texts, match="field")
+    preds, _ = msg_plans.classify_messages_nb(t.message_lines, t.probe_texts, seed, ratio, match="field")
     return preds
 
 
@@ -224,19 +225,20 @@ def post_examples(spark, tables_dir):
 
 def class_bucket_counts(spark, tables_dir):
     t = _t(spark, tables_dir)
-    feats = posts.materialised_features(t.post_tokens, t.spam_tokens)
+    feats = posts.materialised_features(posts.posts_of(t.post_tokens, t.blog_registry, (1,)), posts.posts_of(t.spam_tokens, t.blog_registry, (2,)))
     return posts.class_bucket_counts(posts.examples_from_features(t.blog_registry, feats), feats)
 
 
-def _trained(spark, tables_dir, model_path=None) -> posts.TrainedPosts:
+def _trained(spark, tables_dir, model_path=None, every_post=False) -> posts.TrainedPosts:
     t = _t(spark, tables_dir)
-    return posts.train_posts_nb(t.blog_registry, t.post_tokens, t.spam_tokens, model_path=model_path)
+    return posts.train_posts_nb(t.blog_registry, t.post_tokens, t.spam_tokens, model_path=model_path, every_post=every_post)
 
 
 def train_posts_nb(spark, tables_dir, model_path: str | None = None):
-    """Fit, save under a new path, report held-out accuracy, and return the model table."""
+    """Fit, save the model and its held-out accuracy under a new path, and return the model table."""
     trained = _trained(spark, tables_dir, model_path or fresh_dir(spark, "model-nb"))
     posts.report_accuracy(trained)
+    trained.release()
     return trained.model.to_frame(spark)
 
 
@@ -245,7 +247,7 @@ def posts_nb_confusion(spark, tables_dir):
 
 
 def score_posts_nb(spark, tables_dir):
-    return posts.score_trained_posts(_trained(spark, tables_dir))
+    return posts.score_trained_posts(_trained(spark, tables_dir, every_post=True))
 
 
 def train_posts_lr(spark, tables_dir, model_path: str | None = None):
@@ -259,6 +261,7 @@ def model_store(spark, tables_dir):
     """Save the post model, load it back, and return the reloaded parameters with its settings."""
     path = fresh_dir(spark, "model-nb")
     trained = _trained(spark, tables_dir, path)
+    trained.release()
     loaded = load_model(spark, path, kind="naive_bayes", width=trained.model.width, hash_name="java")
     return loaded.to_frame(spark).select(
         F.lit(loaded.kind).alias("kind"), F.lit(loaded.width).alias("width"), F.lit(loaded.hash).alias("hash"), "*"
@@ -268,7 +271,7 @@ def model_store(spark, tables_dir):
 def _score(spark, tables_dir, distinct_tokens: bool, model_id: str):
     t = _t(spark, tables_dir)
     path = fresh_dir(spark, "model-nb")
-    posts.train_posts_nb(t.blog_registry, t.post_tokens, t.spam_tokens, model_path=path)
+    posts.train_posts_nb(t.blog_registry, t.post_tokens, t.spam_tokens, model_path=path).release()
     log = ParquetTable(fresh_dir(spark, "prediction-log"), PREDICTIONS)
     return scoring.score_job_nb(
         t.blog_registry, t.post_tokens, t.spam_tokens, path, log, model_id=model_id, distinct_tokens=distinct_tokens
@@ -283,6 +286,16 @@ def score_job_nb_counted(spark, tables_dir, model_id: str = DEFAULT_MODEL_ID):
     return _score(spark, tables_dir, False, model_id)
 
 
+def score_job_lr(spark, tables_dir, job_id: int = 3, model_path: str | None = None):
+    """Score a job with the logistic regression saved at ``model_path``, or with one trained and saved first."""
+    t = _t(spark, tables_dir)
+    if not model_path:
+        model_path = fresh_dir(spark, "model-lr")
+        save_model(spark, posts.train_posts_lr(t.blog_registry, t.post_tokens, t.spam_tokens), model_path)
+    log = ParquetTable(fresh_dir(spark, "prediction-log"), PREDICTIONS)
+    return scoring.score_job_lr(t.blog_registry, t.post_tokens, t.spam_tokens, model_path, log, job_id=job_id)
+
+
 def nightly_train_and_score(spark, tables_dir, model_path: str | None = None, prediction_log: str | None = None):
     """Train and save the post model, report accuracy, reload it and log verdicts for job 3.
 
@@ -294,6 +307,7 @@ def nightly_train_and_score(spark, tables_dir, model_path: str | None = None, pr
     if not model_exists(spark, path):
         trained = posts.train_posts_nb(t.blog_registry, t.post_tokens, t.spam_tokens, model_path=path)
         posts.report_accuracy(trained)
+        trained.release()
     log = ParquetTable(prediction_log or fresh_dir(spark, "prediction-log"), PREDICTIONS)
     return scoring.score_job_nb(t.blog_registry, t.post_tokens, t.spam_tokens, path, log, resume=True)
 

@@ -44,7 +44,7 @@ def tokenize_words(text: str | Column) -> Column:
     sentence is one empty word and a blank sentence has none.  Null stays null.
     """
     lowered = F.lower(_col(text))
-    trimmed = F.regexp_replace(lowered, WHITESPACE_CLASS + "+$", "")
+    trimmed = F.regexp_replace(lowered, WHITESPACE_CLASS + r"+\z", "")
     return (
         F.when(lowered == F.lit(""), F.array(F.lit("")))
         .when(trimmed == F.lit(""), F.array().cast("array<string>"))

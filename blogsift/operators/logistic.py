@@ -3,11 +3,9 @@
 The examples are materialised once as a table in the shared folder, as rows of
 (y, multiplicity, bucket array, tf array), and cached.  Each iteration is one Spark
 job: every partition computes its partial gradient with numpy over the Arrow buffers
-of its rows (``mapInArrow``) and emits it as (bucket, g) rows.  With few partitions the
-driver adds those rows; with many, a grouped sum combines them on the executors so
-only ``width`` sums reach the driver.  Neither the data nor the plan grows with the
-iteration count.  When all examples fit in one partition (at most
-``EXAMPLES_PER_PARTITION``), that partition's task runs every step in one job instead.
+of its rows (``mapInArrow``), a grouped sum adds them up on the executors, and only
+``width`` sums reach the driver.  Neither the data nor the plan grows with the
+iteration count.
 """
 
 from __future__ import annotations
@@ -29,14 +27,6 @@ from blogsift.session import materialise
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BROADCAST_WEIGHT_ROWS = 4_000_000
-# Settings used while the loop runs: the per-iteration plan is fixed and small, so
-# runtime re-planning only adds latency, and the gradient has at most ``width`` rows.
-LOOP_SETTINGS = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "4"}
-# Examples per partition of the cached training rows.
-EXAMPLES_PER_PARTITION = 200_000
-# Up to this many partitions the driver adds the per-partition gradients itself (at most
-# partitions x width values); beyond it a grouped sum merges them on the executors.
-DRIVER_MERGE_PARTITIONS = 64
 
 
 @dataclass
@@ -111,35 +101,6 @@ def partial_gradient(w: np.ndarray):
     return run
 
 
-def whole_descent(width: int, iterations: int, step: float, reg: float, tol: float):
-    """A ``mapInArrow`` function running every step over one partition that holds all examples.
-
-    Used only when the examples fit in a single partition (at most
-    ``EXAMPLES_PER_PARTITION``); the arithmetic is that of the distributed loop.
-    """
-
-    def run(batches):
-        parts = [_csr(rb) for rb in batches if rb.num_rows]
-        w = np.zeros(width)
-        done = 0
-        n = sum(float(p[1].sum()) for p in parts)
-        if n > 0:
-            for t in range(1, iterations + 1):
-                g = sum((_gradient_sum(w, *p) for p in parts), np.zeros(width)) / n
-                w_new = _step(w, g, t, step, reg)
-                done = t
-                stop = _converged(w_new, w, t, tol)
-                w = w_new
-                if stop:
-                    break
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(width, dtype=np.int32)), pa.array(w), pa.array(np.full(width, done, dtype=np.int32))],
-            names=["bucket", "w", "steps"],
-        )
-
-    return run
-
-
 def fit_logistic(
     arrays: DataFrame,
     width: int,
@@ -155,51 +116,26 @@ def fit_logistic(
     w <- w (1 - step * reg / sqrt(t)) - step * g / sqrt(t); after a step t > 1 the loop
     stops once ||w_new - w|| < tol * max(||w_new||, 1).
     """
-    spark = arrays.sparkSession
     names = class_names or ["0.0", "1.0"]
-    saved = {k: spark.conf.get(k, None) for k in LOOP_SETTINGS}
-    fixed = materialise(arrays, "training-examples")
-    n_rows = fixed.count()
-    parts = max(1, math.ceil(n_rows / EXAMPLES_PER_PARTITION))
-    cached = (fixed.repartition(parts) if parts != fixed.rdd.getNumPartitions() else fixed).persist(StorageLevel.MEMORY_AND_DISK)
-    # parts is 1 only when every example fits the per-partition bound; then the task that
-    # holds them runs all steps, which saves one Spark job per step.
+    cached = materialise(arrays, "training-examples").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if parts == 1:
-            rows = cached.mapInArrow(whole_descent(width, iterations, step, reg, tol), "bucket int, w double, steps int").collect()
-            w = np.zeros(width)
-            for r in rows:
-                w[int(r["bucket"])] = float(r["w"])
-            return LogisticModel(w.tolist(), width, names, iterations=int(rows[0]["steps"]) if rows else 0)
         n = cached.agg(F.sum("mult")).first()[0] or 0.0
         w = np.zeros(width)
         done = 0
-        if n == 0:
-            return LogisticModel(w.tolist(), width, names, iterations=0)
-        for k, v in LOOP_SETTINGS.items():
-            spark.conf.set(k, v)
-        merge_on_driver = cached.rdd.getNumPartitions() <= DRIVER_MERGE_PARTITIONS
-        for t in range(1, iterations + 1):
-            partials = cached.mapInArrow(partial_gradient(w), "bucket int, g double")
-            if not merge_on_driver:
-                partials = partials.groupBy("bucket").agg(F.sum("g").alias("g"))
+        while n and done < iterations:
+            done += 1
+            sums = cached.mapInArrow(partial_gradient(w), "bucket int, g double").groupBy("bucket").agg(F.sum("g").alias("g"))
             g = np.zeros(width)
-            for r in partials.collect():
-                g[int(r["bucket"])] += float(r["g"])
-            w_new = _step(w, g / n, t, step, reg)
-            done = t
-            stop = _converged(w_new, w, t, tol)
+            for r in sums.collect():
+                g[r["bucket"]] = r["g"]
+            w_new = _step(w, g / n, done, step, reg)
+            stop = _converged(w_new, w, done, tol)
             w = w_new
             if stop:
                 break
         return LogisticModel(w.tolist(), width, names, iterations=done)
     finally:
         cached.unpersist()
-        for k, v in saved.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
 
 
 def predict_margin(term_rows: DataFrame, ids: list[str], model: LogisticModel, valid: str | None = None) -> DataFrame:

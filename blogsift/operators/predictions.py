@@ -44,21 +44,16 @@ def prediction_summary(log: DataFrame) -> DataFrame:
 def model_disagreements(log: DataFrame) -> DataFrame:
     """(url, model_a < model_b) whose current non-null verdicts differ.
 
-    Verdicts are binary, so each disagreeing pair joins one model that said spam with
-    one that said normal; only pairs that belong in the output are ever formed.
+    Models are paired per URL only where the URL has more than one result, and only with models
+    that gave another one.
     """
     cur = current_verdicts(log).where(F.col("result").isNotNull()).select("url", "model_id", "result")
-    spam = cur.where(F.col("result") == 1.0).select("url", F.col("model_id").alias("m1"), F.col("result").alias("r1"))
-    normal = cur.where(F.col("result") != 1.0).select("url", F.col("model_id").alias("m0"), F.col("result").alias("r0"))
-    pairs = spam.join(normal, "url")
-    first = F.col("m0") < F.col("m1")
-    return pairs.select(
-        "url",
-        F.when(first, F.col("m0")).otherwise(F.col("m1")).alias("model_a"),
-        F.when(first, F.col("r0")).otherwise(F.col("r1")).alias("result_a"),
-        F.when(first, F.col("m1")).otherwise(F.col("m0")).alias("model_b"),
-        F.when(first, F.col("r1")).otherwise(F.col("r0")).alias("result_b"),
-    )
+    split = cur.groupBy("url").agg(F.min("result").alias("lo"), F.max("result").alias("hi")).where("lo <> hi").select("url")
+    cur = cur.join(split, "url", "left_semi")
+    a = cur.select("url", F.col("model_id").alias("model_a"), F.col("result").alias("result_a"))
+    b = cur.select(F.col("url").alias("_url"), F.col("model_id").alias("model_b"), F.col("result").alias("result_b"))
+    apart = (F.col("url") == F.col("_url")) & (F.col("model_a") < F.col("model_b")) & (F.col("result_a") != F.col("result_b"))
+    return a.join(b, apart).drop("_url")
 
 
 def scoring_coverage(log: DataFrame, registry: DataFrame, job_id: int = 3) -> DataFrame:

@@ -1,8 +1,8 @@
 """Ingestion with validation: clean rows go to a table, the rest to quarantine with a reason.
 
-Each input is read once.  Every row is classified in one pass and written to a single
-output partitioned by ``accepted``; the row counts of the written partitions are then
-checked against the number of rows read.
+Every row is classified in one pass and written to a single output partitioned by
+``accepted``.  The input's rows are counted separately, and the written ones must add up to
+that number.
 """
 
 from __future__ import annotations

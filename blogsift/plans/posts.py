@@ -6,7 +6,6 @@ posts (job 2, spam token table) are 1.0.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,9 +16,7 @@ from blogsift.functions.sampling import keyed_split
 from blogsift.functions.text import is_kept, split_words
 from blogsift.operators import logistic, naive_bayes
 from blogsift.operators.features import CLASSIFIER_WIDTH
-from blogsift.session import materialise
-
-log = logging.getLogger(__name__)
+from blogsift.session import discard, materialise
 
 POST_CLASSES = ["normal", "spam"]
 NORMAL, SPAM = 0.0, 1.0
@@ -90,6 +87,12 @@ def examples_from_features(
     return rows.join(keys, ["url", "label"], "left_semi").select("url", "label", keyed_split("url", seed, ratio).alias("is_train"))
 
 
+def posts_of(tokens: DataFrame, registry: DataFrame, jobs) -> DataFrame:
+    """The token rows of posts that are registered in one of ``jobs``."""
+    urls = registry.where(F.col("job_id").isin(*[int(j) for j in jobs])).select("url").distinct()
+    return tokens.join(urls, "url", "left_semi")
+
+
 def materialised_features(normal_tokens: DataFrame, spam_tokens: DataFrame, width: int = CLASSIFIER_WIDTH) -> DataFrame:
     """``labelled_features`` computed once and written to the shared folder.
 
@@ -107,6 +110,11 @@ class TrainedPosts:
     features: DataFrame
     path: str | None = None
 
+    def release(self) -> None:
+        """Free the cached examples and remove the feature table; only the model stays usable."""
+        self.examples.unpersist()
+        discard(self.features)
+
     def test_predictions(self) -> DataFrame:
         """(url, label, prediction) per held-out registry row."""
         test = self.examples.where(~F.col("is_train"))
@@ -127,10 +135,16 @@ def train_posts_nb(
     ratio: float = 0.7,
     width: int = CLASSIFIER_WIDTH,
     model_path: str | None = None,
+    every_post: bool = False,
 ) -> TrainedPosts:
-    """Fit Naive Bayes on the training posts; save it to ``model_path`` (never overwriting) when given."""
+    """Fit Naive Bayes on the training posts; save it to ``model_path`` (never overwriting) when given.
+
+    Features cover the registered posts of jobs 1 and 2, or with ``every_post`` those of both tables.
+    """
     from blogsift.sources.models import save_model
 
+    if not every_post:
+        normal_tokens, spam_tokens = posts_of(normal_tokens, registry, (1,)), posts_of(spam_tokens, registry, (2,))
     features = materialised_features(normal_tokens, spam_tokens, width)
     # One row per registry row, read by the fit and by every evaluation; kept cached
     # (spilling to disk when memory is short) for the life of the returned object.
@@ -150,11 +164,19 @@ def train_posts_nb(
     return trained
 
 
+def accuracy_path(model_path: str) -> str:
+    """Where the held-out accuracy of the model at ``model_path`` is saved."""
+    return f"{model_path.rstrip('/')}-accuracy"
+
+
 def report_accuracy(trained: TrainedPosts) -> dict:
-    """Held-out accuracy of a trained post model, also written to the log."""
+    """Held-out accuracy of a trained post model, printed, and saved beside the model if that was saved."""
     row = naive_bayes.accuracy(trained.test_predictions()).first()
     result = {"n_test": row["n_test"], "n_correct": row["n_correct"], "accuracy": row["accuracy"]}
-    log.info("held-out accuracy of the post model: %s", result)
+    print(f"held-out accuracy of the post model: {result}")
+    if trained.path:
+        spark = trained.examples.sparkSession
+        spark.createDataFrame([tuple(result.values())], "n_test long, n_correct long, accuracy double").write.parquet(accuracy_path(trained.path))
     return result
 
 
@@ -188,7 +210,9 @@ def train_posts_lr(
     spam_jobs=(2, 3),
 ) -> logistic.LogisticModel:
     """Gradient-descent logistic regression on all post examples (spam side: jobs 2 and 3)."""
-    features = materialised_features(normal_tokens, spam_tokens, width)
+    features = materialised_features(posts_of(normal_tokens, registry, normal_jobs), posts_of(spam_tokens, registry, spam_jobs), width)
     examples = examples_from_features(registry, features, normal_jobs=normal_jobs, spam_jobs=spam_jobs)
     arrays = logistic.example_arrays(examples.select("url", "label"), features.where(F.col("bucket").isNotNull()), ["url", "label"])
-    return logistic.fit_logistic(arrays, width, iterations, class_names=POST_CLASSES)
+    model = logistic.fit_logistic(arrays, width, iterations, class_names=POST_CLASSES)
+    discard(features)
+    return model

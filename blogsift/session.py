@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+# Tables written by ``materialise`` in this process; nothing else is ever removed.
+_written: set[str] = set()
+
+
 def build_session(master: str | None = None, app_name: str = "blogsift", shuffle_partitions: int | None = None) -> SparkSession:
     """Create or reuse a session with the settings the jobs are written for.
 
@@ -39,8 +42,8 @@ def build_session(master: str | None = None, app_name: str = "blogsift", shuffle
 def shared_dir(spark: SparkSession) -> str:
     """The folder all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    A local session without the setting gets a fresh temporary folder; on a cluster
-    the setting is required, because a machine-local folder is not shared.
+    A local session without the setting uses its warehouse folder; on a cluster the
+    setting is required, because a machine-local folder is not shared.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -50,7 +53,7 @@ def shared_dir(spark: SparkSession) -> str:
     if not configured:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        configured = tempfile.mkdtemp(prefix="blogsift-")
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/intermediate"
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
@@ -70,4 +73,18 @@ def materialise(df, label: str):
     spark = df.sparkSession
     path = fresh_dir(spark, label)
     df.write.parquet(path)
+    _written.add(path)
     return spark.read.parquet(path)
+
+
+def discard(df) -> None:
+    """Remove the tables that ``materialise`` wrote in this process and ``df`` reads.
+
+    For results that are finished with: neither ``df`` nor what was derived from it can be read again.
+    """
+    spark = df.sparkSession
+    for path in {file.rsplit("/", 1)[0] for file in df.inputFiles()}:
+        for own in [p for p in _written if path.split(":", 1)[-1].lstrip("/") == p.split(":", 1)[-1].lstrip("/")]:
+            target = spark._jvm.org.apache.hadoop.fs.Path(own)
+            target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+            _written.discard(own)

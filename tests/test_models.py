@@ -141,15 +141,12 @@ def test_accuracy_without_test_rows_is_null(spark):
     assert row["n_test"] == 0 and row["n_correct"] == 0 and row["accuracy"] is None
 
 
-def test_distributed_descent_matches_single_task(spark, monkeypatch):
+def test_descent_over_several_partitions(spark):
     rng = np.random.default_rng(11)
     width, n = 12, 90
     x = rng.poisson(0.7, size=(n, width)).astype(float)
     y = (x[:, :3].sum(axis=1) > x[:, 3:6].sum(axis=1)).astype(float)
-    rows = [(i, j, float(x[i, j])) for i in range(n) for j in range(width) if x[i, j] > 0]
-    feats = spark.createDataFrame(rows, "id long, bucket int, tf double")
-    examples = spark.createDataFrame([(i, float(y[i])) for i in range(n)], "id long, label double")
-    arrays = logistic.example_arrays(examples, feats, ["id"])
-    monkeypatch.setattr(logistic, "EXAMPLES_PER_PARTITION", 25)
-    spread = logistic.fit_logistic(arrays, width, 40)
-    assert np.asarray(spread.weights) == pytest.approx(brute_force_gd(x, y, 40), abs=1e-9)
+    rows = [(float(y[i]), 1.0, [j for j in range(width) if x[i, j]], [float(v) for v in x[i] if v]) for i in range(n)]
+    arrays = spark.createDataFrame(rows, "y double, mult double, b array<int>, v array<double>").repartition(5)
+    model = logistic.fit_logistic(arrays, width, 40)
+    assert np.asarray(model.weights) == pytest.approx(brute_force_gd(x, y, 40), abs=1e-9)
