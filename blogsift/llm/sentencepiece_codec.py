@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from blogsift.llm.batches import list_array, slices
 
 MARK = "▁"  # stands for a space
-CHUNK = 16_000_000  # characters encoded at once
-BLOCK = 1000  # distinct words handed over together
-KNOWN = 1_000_000  # words kept from one batch to the next
+CHUNK = 1_000_000  # bytes of text encoded at once
+BLOCK, NEW = 500, 10_000  # distinct words in one sequence, and encoded at once
+KNOWN = 100_000  # words kept from one batch to the next
 EXTRA = re.compile("(?<= ) |^ | (?= *$)")  # spaces beyond the one between two words
 NORMAL, UNKNOWN, USER, BYTE = 1, 2, 4, 6  # kinds of pieces
 UNIGRAM, BPE = 1, 2  # kinds of models
@@ -107,7 +107,9 @@ class Codec:
         words = coded.dictionary.to_pylist()
         if len(self.places) > KNOWN:
             self.forget()
-        self.learn([w for w in words if w not in self.places])
+        new = [w for w in words if w not in self.places]
+        for i in range(0, len(new), NEW):
+            self.learn(new[i : i + NEW])
         which = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))[coded.indices.to_numpy()]
         lengths = self.sizes[which]
         ends = np.cumsum(lengths)
@@ -144,9 +146,9 @@ def encode_texts(docs: DataFrame, model: bytes, text: str = "text", keep: tuple[
     def run(batches):
         own = codec(model, threads)
         for batch in batches:
-            texts = [t or "" for t in batch.column(len(keep)).to_pylist()]
-            for a, b in slices(list(map(len, texts)), CHUNK, len(texts)):
-                ids, offsets, same = own.encode(texts[a:b])
+            column = batch.column(len(keep))
+            for a, b in slices(pc.fill_null(pc.binary_length(column), 0).to_pylist(), CHUNK, batch.num_rows):
+                ids, offsets, same = own.encode([t or "" for t in column.slice(a, b - a).to_pylist()])
                 columns = [c.slice(a, b - a) for c in batch.columns[: len(keep)]]
                 yield pa.RecordBatch.from_arrays([*columns, list_array(ids, offsets), pa.array(np.diff(offsets)), pa.array(same)], names=[*keep, "tokens", "n_tokens", "restored"])
 
