@@ -143,6 +143,16 @@ def is_aside(e: Element) -> bool:
     return False
 
 
+def unmarked(root: Element):
+    """All elements outside the parts that go by their marks; only these have to be compared with other pages."""
+    stack = [root]
+    while stack:
+        e = stack.pop()
+        if not is_aside(e):
+            yield e
+            stack += [p for p in e.parts if not isinstance(p, str)]
+
+
 def main_text(root: Element, template: frozenset[int] | set[int]) -> str:
     """The text of the blocks that are neither template nor aside, joined by spaces in page order."""
     has_main = any(e.tag in MAIN for e in walk(root))
@@ -179,7 +189,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url: str = "url", ma
             pages, found = [p or "" for p in batch.column(2).to_pylist()], []
             for root in map(parse, pages):
                 hash_subtrees(root)
-                inside = {e.hash for e in walk(root) if e.hash and e.tag and e.tag not in INLINE and e.tag not in RAW and e.tag not in VOID}
+                inside = {e.hash for e in unmarked(root) if e.hash and e.tag and e.tag not in INLINE and e.tag not in RAW and e.tag not in VOID}
                 found.append(np.array(sorted(inside), np.int64))
             offsets = np.concatenate([[0], np.cumsum(list(map(len, found)), dtype=np.int64)])
             whole = pa.array(list(map(text_hash, pages)), pa.int64())
