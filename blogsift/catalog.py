@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from blogsift.functions.text import message_field
 from blogsift.functions.text import split_words as split_terms
-from blogsift.operators import features, messages, predictions, registry, sketches, stopwords, tokens
+from blogsift.operators import features, messages, predictions, registry, sketches, stopwords, tokens, trends
 from blogsift.plans import ingest, posts, scoring, tfidf
 from blogsift.plans import messages as msg_plans
-from blogsift.plans import registration, spam_filter
+from blogsift.plans import registration, selection, spam_filter
 from blogsift.schemas import PREDICTIONS, REGISTRY
 from blogsift.session import fresh_dir
 from blogsift.sources.models import load_model, model_exists, save_model
@@ -317,8 +317,36 @@ def learn_post_spam_filter(spark, tables_dir):
     return spam_filter.learn_post_spam_filter(t.blog_registry, t.post_tokens, t.spam_tokens)
 
 
+def compare_post_models(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return selection.compare_post_models(t.blog_registry, t.post_tokens, t.spam_tokens)
+
+
+def tune_posts_nb(spark, tables_dir, model_path: str | None = None):
+    t = _t(spark, tables_dir)
+    return selection.tune_posts_nb(t.blog_registry, t.post_tokens, t.spam_tokens, model_path or fresh_dir(spark, "model-nb"))
+
+
+def explain_job_verdicts(spark, tables_dir, job_id: int = 3, top: int = 10):
+    """The terms that speak most for the verdict of every post of a job, by a model trained first."""
+    t = _t(spark, tables_dir)
+    trained = _trained(spark, tables_dir)
+    trained.release()
+    return scoring.explain_verdicts(t.blog_registry, t.post_tokens, t.spam_tokens, trained.model, job_id, top)
+
+
+def spam_term_trends(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return trends.term_trends(t.blog_registry, t.spam_tokens)
+
+
 # Registration -------------------------------------------------------------------------
 
+def repair_registry(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return registration.repair_registry(t.blog_registry, t.post_tokens, t.spam_tokens, path=fresh_dir(spark, "registry"))
+
+
 def register_urls(spark, tables_dir, job_id: int = 3):
     target = ParquetTable(fresh_dir(spark, "registry"), REGISTRY)
     return registration.register_urls(_t(spark, tables_dir).spam_tokens, target, job_id)

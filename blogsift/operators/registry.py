@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blogsift.functions.text import is_kept, strip_brackets
@@ -84,3 +86,30 @@ def orphan_registry_urls(registry: DataFrame, *token_tables: DataFrame) -> DataF
         "url",
         F.when(F.col("has_kept").isNull(), F.lit("no_rows")).otherwise(F.lit("no_kept_tokens")).alias("reason"),
     )
+
+
+def comparable_url(url: str = "url") -> Column:
+    """The URL without square brackets and outer spaces, its scheme in lower case."""
+    bare = F.trim(strip_brackets(url))
+    scheme = F.substring_index(bare, "://", 1)
+    return F.when(F.instr(bare, "://") > 0, F.concat(F.lower(scheme), F.substr(bare, F.length(scheme) + 1))).otherwise(bare)
+
+
+def repaired_urls(registry: DataFrame, *token_tables: DataFrame) -> DataFrame:
+    """Every registry row with the analysed URL that its damaged URL stands for.
+
+    ``status`` is ``exact`` for an analysed URL, ``repaired`` if one analysed URL is comparable,
+    ``ambiguous`` if several are and ``unmatched`` if none is; only repaired rows change their URL.
+    """
+    analysed = reduce(DataFrame.unionByName, [t.select("url") for t in token_tables]).distinct()
+    alike = analysed.groupBy(comparable_url().alias("_key")).agg(F.count(F.lit(1)).alias("_n"), F.min("url").alias("_url"))
+    # Registered URLs are looked up once each, however often they are registered.
+    wanted = registry.select("url").distinct()
+    known = wanted.join(analysed.withColumn("_exact", F.lit(True)), "url", "left").withColumn("_key", comparable_url()).join(alike, "_key", "left")
+    status = (
+        F.when(F.col("_exact"), "exact").when(F.col("_n") == 1, "repaired").when(F.col("_n") > 1, "ambiguous").otherwise("unmatched")
+    )
+    found = known.select(F.col("url").alias("registered_url"), status.alias("status"), "_url")
+    rows = registry.withColumnRenamed("url", "registered_url").join(found, "registered_url")
+    url = F.when(F.col("status") == "repaired", F.col("_url")).otherwise(F.col("registered_url"))
+    return rows.select("job_id", url.alias("url"), "registered_url", "status", "reg_id", "reg_date")

@@ -115,12 +115,14 @@ class TrainedPosts:
         self.examples.unpersist()
         discard(self.features)
 
-    def test_predictions(self) -> DataFrame:
-        """(url, label, prediction) per held-out registry row."""
+    def test_predictions(self, model: naive_bayes.NaiveBayesModel | logistic.LogisticModel | None = None) -> DataFrame:
+        """(url, label, prediction) per held-out registry row, by ``model`` or the one trained here."""
+        model = model or self.model
+        predict = logistic.predict_margin if isinstance(model, logistic.LogisticModel) else naive_bayes.predict_terms
         test = self.examples.where(~F.col("is_train"))
         test_urls = test.select("url", "label").distinct()
         feats = self.features.join(test_urls, ["url", "label"], "left_semi")
-        preds = naive_bayes.predict_terms(feats, ["url", "label"], self.model)
+        preds = predict(feats, ["url", "label"], model)
         return test.join(preds, ["url", "label"]).select("url", "label", "prediction")
 
     def confusion(self) -> DataFrame:

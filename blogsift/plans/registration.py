@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blogsift.functions.text import strip_brackets
+from blogsift.operators.registry import repaired_urls
 from blogsift.plans.scoring import SYSTEM, now
 from blogsift.sources.sinks import AppendTable
 
@@ -37,3 +38,9 @@ def register_urls_merge(
     known = registry.read(spark).where(F.col("job_id") == job_id).select("url")
     urls = tokens.select("url").distinct().join(known, "url", "left_anti")
     return registry.append_once(registration_rows(urls, job_id, run_time or now()))
+
+
+def repair_registry(registry: DataFrame, *token_tables: DataFrame, path: str) -> DataFrame:
+    """Write the registry with damaged URLs repaired as a new table at ``path``, and return that table."""
+    repaired_urls(registry, *token_tables).write.parquet(path)
+    return registry.sparkSession.read.parquet(path)
