@@ -58,9 +58,10 @@ def bounded_sample(rows: DataFrame, label: str, key: str, per_label: int) -> Dat
     """About ``per_label`` rows of every label, or all where there are fewer.
 
     Rows are chosen by a hash of ``key``, so that reruns choose the same ones.  Only the labels
-    are counted; the other columns are read once, for the chosen rows.
+    are counted; the other columns are read once, for the chosen rows.  The counts are broadcast,
+    a row per label, of which the models hold a whole vector each.
     """
     rows = rows.where(F.col(label).isNotNull())
     sizes = rows.groupBy(F.col(label).alias("_label")).agg(F.count("*").alias("_n"))
     share = F.pmod(F.xxhash64(F.lit(17), F.col(key)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return rows.join(sizes, F.col(label) == F.col("_label")).where(share * F.col("_n") < per_label).drop("_label", "_n")
+    return rows.join(F.broadcast(sizes), F.col(label) == F.col("_label")).where(share * F.col("_n") < per_label).drop("_label", "_n")
