@@ -2,8 +2,8 @@
 
 The model predicts every word from the two words before and the two after it.  A small network
 gives the probabilities of word classes, and corpus counts those of the words within a class.
-Word counts come from all documents.  For training, every sixteenth word of every document is
-masked; each partition trains on its own documents, and the partitions' weights are averaged.
+Word counts come from all documents.  For training, every word of every document is masked once;
+each partition trains on its own documents, and the partitions' weights are averaged.
 The score of a text is the sum of the logarithms of all its words' conditional probabilities.
 """
 
@@ -25,7 +25,7 @@ NEIGHBOURS = (-2, -1, 1, 2)
 EDGE = WORDS + OTHERS  # id of what lies beyond the ends of a text
 SHAPES = {"embedding": (EDGE + 1, WIDTH), "inner": (len(NEIGHBOURS) * WIDTH, HIDDEN), "inner_bias": (HIDDEN,), "outer": (HIDDEN, CLASSES), "outer_bias": (CLASSES,)}
 CHUNK = 4_000_000  # bytes handled at once
-BATCH, STRIDE, RATE = 512, 16, 0.1
+BATCH, RATE = 512, 0.1
 SCORED = 2048  # words scored at once
 
 
@@ -138,15 +138,17 @@ def _train(weights: dict[str, np.ndarray], past: dict[str, np.ndarray], ids: np.
     for name, slope in slopes.items():
         past[name] += slope**2
         weights[name] -= RATE * slope / np.sqrt(past[name])
-    rows, which = np.unique(context, return_inverse=True)
-    slope = np.zeros((len(rows), WIDTH), np.float32)
-    np.add.at(slope, which.ravel(), (back @ weights["inner"].T).reshape(-1, WIDTH))
+    order = np.argsort(context.astype(np.min_scalar_type(EDGE)), axis=None, kind="stable")  # short integers sort fastest
+    seen_ids = context.ravel()[order]
+    firsts = np.flatnonzero(np.diff(seen_ids, prepend=-1))
+    rows = seen_ids[firsts]
+    slope = np.add.reduceat((back @ weights["inner"].T).reshape(-1, WIDTH)[order], firsts, axis=0)
     past["embedding"][rows] += slope**2
     weights["embedding"][rows] -= RATE * slope / np.sqrt(past["embedding"][rows])
 
 
 def fit_masked_model(docs: DataFrame, text: str = "text") -> MaskedModel:
-    """Count the words of all documents, and train the network on masked words of all documents."""
+    """Count the words of all documents, and train the network on every word of them."""
     vocabulary = count_words(docs, text)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
@@ -157,7 +159,7 @@ def fit_masked_model(docs: DataFrame, text: str = "text") -> MaskedModel:
         for batch in batches:
             for _, words, counts in _words(batch.column(0).to_pylist()):
                 ids, places = _padded(known.lookup(words), counts)
-                masked = np.random.default_rng(len(words)).permutation(places[:: STRIDE])
+                masked = np.random.default_rng(len(words)).permutation(places)
                 for k in range(0, len(masked), BATCH):
                     part = masked[k : k + BATCH]
                     _train(weights, past, ids, part, known.classes[ids[part]])

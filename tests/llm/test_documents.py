@@ -104,6 +104,14 @@ def test_neighbours_help_to_predict_words(spark):
     assert got[5]["per_word"] < got[1]["per_word"]
 
 
+def test_every_place_of_short_texts_is_learnt(spark):
+    rng = random.Random(5)
+    texts = [" ".join(f"{a}{k}" for k in range(16)) for a in rng.choices("pqrstuvw", k=2000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS).coalesce(1)
+    scores = masked_lm.score_texts(docs, masked_lm.fit_masked_model(docs))
+    assert scores.agg(F.min("per_word")).first()[0] > -4  # every word has a share of 1 in 128, log -4.9
+
+
 # Repeated lines -------------------------------------------------------------------------
 
 def test_repeated_runs(spark):
