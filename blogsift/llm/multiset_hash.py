@@ -18,15 +18,20 @@ IDENTITY = 8  # hashes of a paragraph, two lanes each
 WORDS = 21  # 64-bit words of likeness lanes, three lanes each
 ONE = 1 | 1 << 21 | 1 << 42
 LANES = 0xFFFFF * ONE
+LOW = 0xFFFFFFFF
 CLAUSE_END = r"[.,;:!?|\n]+"
 
 
 def vector(text: str) -> tuple[Column, Column]:
-    """Hashes of the clauses of a text, and the sum of its paragraphs' vectors over them; null counts as empty."""
+    """Hashes of the clauses of a text, and the sum of its paragraphs' vectors over them; null counts as empty.
+
+    Clauses end with their paragraph, and empty ones do not count, so every paragraph has the same
+    clauses wherever it stands.
+    """
     whole = F.coalesce(F.col(text), F.lit(""))
     paragraphs = F.split(whole, "\n", -1)
-    clauses = F.transform(F.split(whole, CLAUSE_END, -1), lambda c: F.xxhash64(F.lit(-1), c))
-    low = F.lit(0xFFFFFFFF)
+    clauses = F.transform(F.filter(F.split(whole, CLAUSE_END, -1), lambda c: c != ""), lambda c: F.xxhash64(F.lit(-1), c))
+    low = F.lit(LOW)
     zero = F.lit(0).cast("long")
 
     def identity(k: int, high: bool):
@@ -45,6 +50,22 @@ def with_vector(rows: DataFrame, text: str, name: str) -> DataFrame:
     return rows.withColumn("_clauses", clauses).withColumn(name, F.concat(lanes, F.array(F.size("_clauses").cast("long")))).drop("_clauses")
 
 
+def _lanewise(a: str, b: str, identity, likeness, count) -> Column:
+    parts = [(1, 2 * IDENTITY, identity), (2 * IDENTITY + 1, WORDS, likeness), (2 * IDENTITY + WORDS + 1, 1, count)]
+    return F.concat(*[F.zip_with(F.slice(F.col(a), start, n), F.slice(F.col(b), start, n), f) for start, n, f in parts])
+
+
+def add(a: str, b: str) -> Column:
+    """The vector of a text with vector ``a`` after the paragraphs with vector ``b`` are put in, at whatever place."""
+    return _lanewise(a, b, lambda x, y: (x + y).bitwiseAND(F.lit(LOW)), lambda x, y: (x + y).bitwiseAND(F.lit(LANES)), lambda x, y: x + y)
+
+
+def subtract(a: str, b: str) -> Column:
+    """The vector of a text with vector ``a`` after its paragraphs with vector ``b`` are taken out."""
+    borrow = F.lit(ONE << 20)  # the bit above each lane, so that no lane takes from the next
+    return _lanewise(a, b, lambda x, y: (x - y).bitwiseAND(F.lit(LOW)), lambda x, y: (x + borrow - y).bitwiseAND(F.lit(LANES)), lambda x, y: x - y)
+
+
 def fingerprint(lanes: str) -> Column:
     """The vector as a hexadecimal string."""
     return F.lower(F.array_join(F.transform(F.col(lanes), lambda x: F.lpad(F.hex(x), 16, "0")), ""))
@@ -64,7 +85,7 @@ def likeness(a: str, b: str) -> Column:
 
     square = lambda xs: F.aggregate(xs, F.lit(0.0), lambda s, x: s + x.cast("double") * x)
     apart = square(F.zip_with(signed(a), signed(b), lambda x, y: x - y))
-    near = 1 - apart / (square(signed(a)) + square(signed(b)))
+    near = 1 - F.try_divide(apart, square(signed(a)) + square(signed(b)))  # null if neither has a clause
     return F.when(F.col(a) == F.col(b), 1.0).otherwise(F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.coalesce(near, F.lit(0.0)))))
 
 

@@ -194,6 +194,22 @@ def test_vectors_add_up_and_tell_likeness(spark):
     assert r["a"] == 1 and r["b"] < 0.4 and 0.2 < r["half"] < 0.8
 
 
+def test_paragraphs_in_any_order_and_updates(spark):
+    rng = random.Random(12)
+    parts = ["Title", "Text.", "One, two; three!", "", "...", "a|b: c?", "Text."]
+    shuffled = rng.sample(parts, len(parts))
+    rows = spark.createDataFrame([("\n".join(parts), "\n".join(shuffled), "\n".join(parts[:3]), "\n".join(parts[3:]))], "a string, b string, start string, rest string")
+    for name in rows.columns:
+        rows = multiset_hash.with_vector(rows, name, f"v_{name}")
+    r = rows.select("*", multiset_hash.add("v_start", "v_rest").alias("sum"), multiset_hash.subtract("v_a", "v_start").alias("difference")).first()
+    assert r["v_a"] == r["v_b"] == r["sum"] and r["difference"] == r["v_rest"]
+
+
+def test_likeness_without_clauses(spark):
+    rows = multiset_hash.with_vector(multiset_hash.with_vector(spark.createDataFrame([("", ".")], "a string, b string"), "a", "v"), "b", "w")
+    assert rows.select(multiset_hash.likeness("v", "w"), multiset_hash.likeness("v", "v")).first()[:] == (0.0, 1.0)
+
+
 # Mixing ---------------------------------------------------------------------------------
 
 def test_targets_fill_up_to_twice_the_size(spark):
