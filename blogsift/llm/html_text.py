@@ -1,7 +1,7 @@
 """Main text of web pages, after the removal of the markup that a site repeats.
 
 Every page is parsed into elements, and every element gets a hash of its whole subtree.  Spark
-counts on how many pages of a host each subtree occurs; those on many pages are the site's
+counts on how many pages of a host each subtree occurs; those on most pages are the site's
 template and are deleted.  What the page marks as its article is exempt, as sites also repeat
 whole articles.  Parts whose tag, role or class says that they are not main text go as well,
 because menus, adverts and footers also differ from page to page.
@@ -176,12 +176,14 @@ def host(url: str):
     return F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
 
 
-def extract_text(pages: DataFrame, id_col: str = "page_id", url: str = "url", markup: str = "html", *, min_pages: int = 10) -> DataFrame:
+def extract_text(pages: DataFrame, id_col: str = "page_id", url: str = "url", markup: str = "html", *, min_pages: int = 10, min_share: float = 0.5) -> DataFrame:
     """(id, url, text, n_chars) of every page: its main text, and the number of code points.
 
     A subtree outside the article is template if at least ``min_pages`` different pages of one host
-    hold it.  White space becomes one space, and blocks are joined by one.  Null and empty pages
-    give an empty text; pages without a valid address count as one host.
+    hold it, and these are at least ``min_share`` of the host's different pages: on a large site,
+    many pages share a heading or a list item that is their own text.  White space becomes one
+    space, and blocks are joined by one.  Null and empty pages give an empty text; pages without a
+    valid address belong to no site, so nothing on them is template.
     """
 
     def subtrees(batches):
@@ -208,9 +210,12 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url: str = "url", ma
     kind = pages.schema[id_col].dataType.simpleString()
     rows = pages.select(F.col(id_col).alias("id"), host(url).alias("host"), F.col(markup).alias("html"))
     trees = materialise(rows.mapInArrow(subtrees, f"id {kind}, host string, page long, trees array<long>"), "subtrees")
-    trees = trees.select("id", "host", "page", F.explode("trees").alias("tree"))
+    trees = trees.where("host <> ''")
     # Copies of a page say nothing about the template, so they count once.
-    template = trees.select("host", "tree", "page").distinct().groupBy("host", "tree").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
+    sites = trees.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
+    trees = trees.select("id", "host", "page", F.explode("trees").alias("tree"))
+    shared = trees.select("host", "tree", "page").distinct().groupBy("host", "tree").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
+    template = shared.join(sites, "host").where(F.col("n") >= min_share * F.col("pages"))
     on_page = materialise(trees.join(template, ["host", "tree"], "left_semi").groupBy(F.col("id").alias("_id")).agg(F.collect_set("tree").alias("template")), "template")
     joined = pages.select(F.col(id_col), F.col(url), F.col(markup).alias("html")).join(on_page, F.col(id_col) == F.col("_id"), "left")
     return joined.select(id_col, url, "html", "template").mapInArrow(texts, f"`{id_col}` {kind}, `{url}` string, text string, n_chars long")

@@ -33,6 +33,13 @@ def test_articles_that_many_pages_share_stay(spark):
     assert {r["text"] for r in got} == {"the same"}
 
 
+def test_lines_that_some_pages_of_a_large_site_share_stay(spark):
+    rows = [(i, f"https://a.example/{i}", f"<p>menu</p><ul><li>{'Salt' if i < 12 else i}</li></ul><p>text {i}</p>") for i in range(60)]
+    rows += [(100 + i, None, f"<p>menu</p><p>text {i}</p>") for i in range(12)]
+    got = {r["page_id"]: r["text"] for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[3] == "Salt text 3" and got[20] == "20 text 20" and got[105] == "menu text 5"
+
+
 # Token ids ------------------------------------------------------------------------------
 
 TEXTS = ["", " ", "  a  b ", "日本語 x", "a\nb\tc", "🙂🙂", "<s> </s>", "é ﬁ", "a   b    c ", "\0a \0", "word " * 5000, "x" * 3000, "a b"]
