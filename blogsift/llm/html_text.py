@@ -155,7 +155,7 @@ def unmarked(root: Element):
 
 def main_text(root: Element, template: frozenset[int] | set[int]) -> str:
     """The text of the blocks that are neither template nor aside, joined by spaces in page order."""
-    has_main = any(e.tag in MAIN for e in walk(root))
+    has_main = any(e.tag in MAIN for e in unmarked(root))
     out, stack = [], [root]
     while stack:
         item = stack.pop()

@@ -40,6 +40,11 @@ def test_lines_that_some_pages_of_a_large_site_share_stay(spark):
     assert got[3] == "Salt text 3" and got[20] == "20 text 20" and got[105] == "menu text 5"
 
 
+@pytest.mark.parametrize("other", ["<article class=comment-body>reader</article>", "<aside><article>teaser</article></aside>"])
+def test_articles_in_removed_parts_are_not_the_main_text(other):
+    assert html_text.main_text(html_text.parse(f"<body><div class=content><p>own text</p></div>{other}</body>"), frozenset()) == "own text"
+
+
 # Token ids ------------------------------------------------------------------------------
 
 TEXTS = ["", " ", "  a  b ", "日本語 x", "a\nb\tc", "🙂🙂", "<s> </s>", "é ﬁ", "a   b    c ", "\0a \0", "word " * 5000, "x" * 3000, "a b"]
