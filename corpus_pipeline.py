@@ -15,6 +15,8 @@ from blogsift.session import materialise
 def keep_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in which no language can be told: null texts and those without letters."""
     profiles = language.fit_languages(docs)
+    if not profiles.languages:  # no document names its language
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify_languages(docs, profiles, keep=tuple(docs.columns))
     return found.where(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
 
@@ -27,9 +29,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of every group of near copies."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept.distinct(), "doc_id", "left_semi")
+    """Keep the first document of every group of near copies.
+
+    Rows are told apart by a key of their own, as ids may be missing or repeated.
+    """
+    rows = materialise(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = near_duplicates.near_duplicates(rows, id_col="_row").select("_row", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

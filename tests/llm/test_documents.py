@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from blogsift.llm import language, line_dedup, masked_lm, mixing, multiset_hash, near_duplicates, quality
 
 DOCS = "doc_id long, text string"
@@ -236,3 +237,19 @@ def test_mix_meets_its_targets(spark):
     shards = [s["shard"] for r in mixture.blocks.collect() for s in r["shards"]]
     counts = np.bincount(shards)
     assert len(counts) == 8 and counts.max() - counts.min() <= 1
+
+
+# Pipeline -------------------------------------------------------------------------------
+
+def test_near_copies_without_or_with_repeated_ids(spark):
+    rng = random.Random(13)
+    a, b, c = (words(rng, 40) for _ in range(3))
+    docs = spark.createDataFrame([(None, a), (None, b), (3, b), (3, b), (7, c), (7, c), (8, c), (9, None)], DOCS)
+    got = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert got.columns == docs.columns
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([(None, a), (3, b), (7, c), (9, None)], key=str)
+
+
+def test_documents_without_any_language_stay(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, "12 !", None), (3, None, None), (4, "é", None)], DOCS + ", lang string")
+    assert {r["doc_id"] for r in corpus_pipeline.keep_language(spark, docs, "").collect()} == {1, 4}
