@@ -89,19 +89,27 @@ def likeness(a: str, b: str) -> Column:
     return F.when(F.col(a) == F.col(b), 1.0).otherwise(F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.coalesce(near, F.lit(0.0)))))
 
 
+def id_cuts(rows: DataFrame, id_col: str) -> list[int]:
+    """Ascending ids that cut the rows into ranges of about equal numbers of rows."""
+    ranges = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = [k / ranges for k in range(1, ranges)]
+    return sorted(set(rows.agg(F.percentile_approx(id_col, shares, max(10_000, 10 * ranges))).first()[0] or []))
+
+
+def id_range(id_col: str, cuts: list[int]) -> Column:
+    """How many of the cuts are at most the id, by binary search; 0 for null."""
+    places = F.lit(cuts) if cuts else F.array().cast("array<long>")
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(max(1, len(cuts).bit_length())))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(places, at + step - 1) <= F.col(id_col), at + step).otherwise(at)).cast("long")
+
+
 def with_next(rows: DataFrame, id_col: str, columns: dict[str, str]) -> DataFrame:
     """Adds columns of the next row by descending id; the last row is followed by the first.
 
-    Rows are cut into ranges of ids, so no task sorts them all.  The first row of each range is
-    also sent to the range before it, where it ends the sequence.
+    Rows are cut into ranges of ids with about as many rows each, so no task sorts them all.  The
+    first row of each range is also sent to the range before it, where it ends the sequence.
     """
-    spark = rows.sparkSession
-    lo, hi = rows.agg(F.min(id_col), F.max(id_col)).first()
-    if lo is None:
-        lo = hi = 0
-    ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    width = (hi - lo) // ranges + 1
-    part = F.coalesce(F.floor((F.col(id_col) - F.lit(lo)) / F.lit(width)), F.lit(0)).cast("long")
+    part = id_range(id_col, id_cuts(rows, id_col))
     firsts = rows.groupBy(part.alias("_part")).agg(F.max(id_col).alias("_first"))
     everything = Window.partitionBy(F.lit(0))  # a row per range
     guests = firsts.select("_first", F.coalesce(F.lead("_part").over(everything.orderBy("_part")), F.min("_part").over(everything)).alias("_guest"))

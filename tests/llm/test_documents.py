@@ -206,6 +206,13 @@ def test_paragraphs_in_any_order_and_updates(spark):
     assert r["v_a"] == r["v_b"] == r["sum"] and r["difference"] == r["v_rest"]
 
 
+def test_clustered_ids_fall_into_even_ranges(spark):
+    rows = spark.createDataFrame([(i,) for i in [*range(1000), 10**15, *range(10**12, 10**12 + 1000), None]], "id long")
+    part = multiset_hash.id_range("id", multiset_hash.id_cuts(rows, "id"))
+    sizes = [r["count"] for r in rows.groupBy(part.alias("part")).count().collect()]
+    assert len(sizes) == 16 and max(sizes) < 200
+
+
 def test_likeness_without_clauses(spark):
     rows = multiset_hash.with_vector(multiset_hash.with_vector(spark.createDataFrame([("", ".")], "a string, b string"), "a", "v"), "b", "w")
     assert rows.select(multiset_hash.likeness("v", "w"), multiset_hash.likeness("v", "v")).first()[:] == (0.0, 1.0)
