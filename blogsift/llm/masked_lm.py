@@ -2,7 +2,9 @@
 
 The model predicts every word from the two words before and the two after it.  A small network
 gives the probabilities of word classes, and corpus counts those of the words within a class.
-Word counts come from all documents.  For training, every word of every document is masked once;
+How often the word stood beside its two neighbours then raises or lowers its probability.  The
+counts of all words and pairs of all documents stay in a table, and the network knows more words
+the more the corpus has.  For training, every word of every document is masked once;
 each partition trains on its own documents, and the partitions' weights are averaged.
 The score of a text is the sum of the logarithms of all its words' conditional probabilities.
 """
@@ -13,33 +15,52 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from blogsift.llm.batches import map_text, slices
-from blogsift.llm.hashing import SPACE, piece_hashes
+from blogsift.llm.batches import list_array, slices
+from blogsift.llm.hashing import SPACE, U, mix, piece_hashes
+from blogsift.session import materialise
 
-WORDS, OTHERS = 8192, 512  # words with an id of their own; ids that the other words share by hash
+WORDS = 8192  # least number of words with an id of their own
 CLASSES, WIDTH, HIDDEN = 64, 16, 32
 NEIGHBOURS = (-2, -1, 1, 2)
-EDGE = WORDS + OTHERS  # id of what lies beyond the ends of a text
-SHAPES = {"embedding": (EDGE + 1, WIDTH), "inner": (len(NEIGHBOURS) * WIDTH, HIDDEN), "inner_bias": (HIDDEN,), "outer": (HIDDEN, CLASSES), "outer_bias": (CLASSES,)}
+SHAPES = {"embedding": (-1, WIDTH), "inner": (len(NEIGHBOURS) * WIDTH, HIDDEN), "inner_bias": (HIDDEN,), "outer": (HIDDEN, CLASSES), "outer_bias": (CLASSES,)}
 CHUNK = 4_000_000  # bytes handled at once
 BATCH, RATE = 512, 0.1
 SCORED = 2048  # words scored at once
+BUCKET = 500_000  # words of the corpus per bucket of counts
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Hashes of the frequent words in order, their ids, and per id the class and log share of it."""
+    """Hashes of the frequent words in order, their ids, the class of every id, and the words in each class.
+
+    ``size`` ids are for words of their own, ``others`` are shared by the rest by hash, and ``edge``
+    is what lies beyond the ends of a text.
+    """
 
     hashes: np.ndarray
     ids: np.ndarray
     classes: np.ndarray
-    log_share: np.ndarray
+    class_sizes: np.ndarray
+    size: int
+    others: int
+    total: int
+
+    @property
+    def edge(self) -> int:
+        return self.size + self.others
+
+    @property
+    def buckets(self) -> int:
+        return self.total // BUCKET + 1
 
     def lookup(self, words: np.ndarray) -> np.ndarray:
-        others = WORDS + (words % np.uint64(OTHERS)).astype(np.int64)
+        others = self.size + (words % np.uint64(self.others)).astype(np.int64)
         if not len(self.hashes):
             return others
         at = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
@@ -50,6 +71,7 @@ class Vocabulary:
 class MaskedModel:
     vocabulary: Vocabulary
     weights: dict[str, np.ndarray]
+    pairs: DataFrame
 
 
 def _words(texts: list[str | None]):
@@ -70,40 +92,45 @@ def count_words(docs: DataFrame, text: str) -> Vocabulary:
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["word", "n"])
 
     counts = docs.select(text).mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).persist()
-    top = counts.orderBy(F.desc("n"), "word").limit(WORDS).collect()
-    bucket = F.pmod(F.col("word"), F.lit(OTHERS))  # as of the unsigned hash, OTHERS being a power of two
+    size = max(WORDS, 1 << int(32 * counts.count() ** 0.5).bit_length())
+    others = size // 16
+    top = counts.orderBy(F.desc("n"), "word").limit(size).toArrow()
+    bucket = F.pmod(F.col("word"), F.lit(others))  # as of the unsigned hash, the divisor being a power of two
     rest = counts.groupBy(bucket.alias("bucket")).agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).collect()
     counts.unpersist()
 
-    own = np.array([r["word"] for r in top], np.int64).view(np.uint64)
-    totals, kinds = np.ones(EDGE), np.ones(EDGE)
-    totals[: len(top)] += [r["n"] for r in top]
+    own = top["word"].to_numpy().view(np.uint64)
+    totals, kinds = np.zeros(size + others), np.zeros(size + others)
+    totals[: len(own)], kinds[: len(own)] = top["n"].to_numpy(), 1
     for r in rest:
-        totals[WORDS + r["bucket"]] += r["n"]
-        kinds[WORDS + r["bucket"]] += r["kinds"]
-    np.subtract.at(totals, WORDS + (own % np.uint64(OTHERS)).astype(np.int64), totals[: len(top)] - 1)
-    np.subtract.at(kinds, WORDS + (own % np.uint64(OTHERS)).astype(np.int64), 1)
+        totals[size + r["bucket"]] += r["n"]
+        kinds[size + r["bucket"]] += r["kinds"]
+    np.subtract.at(totals, size + (own % np.uint64(others)).astype(np.int64), totals[: len(own)])
+    np.subtract.at(kinds, size + (own % np.uint64(others)).astype(np.int64), 1)
 
     # Classes hold about equal sums of square roots of counts, the frequent words in small ones.
     order = np.argsort(-totals, kind="stable")
-    mass = np.cumsum(np.sqrt(totals[order]))
-    classes = np.empty(EDGE, np.int64)
+    mass = np.cumsum(np.sqrt(totals[order] + 1))
+    classes = np.empty(size + others, np.int64)
     classes[order] = np.minimum(mass / mass[-1] * CLASSES, CLASSES - 1).astype(np.int64)
-    share = np.log(totals / np.bincount(classes, totals, CLASSES)[classes] / kinds)
     sort = np.argsort(own)
-    return Vocabulary(own[sort], sort, classes, share)
+    return Vocabulary(own[sort], sort, classes, np.bincount(classes, totals + kinds, CLASSES) + 1, size, others, int(totals.sum()))
 
 
-def _start() -> dict[str, np.ndarray]:
+def _shapes(edge: int) -> dict[str, tuple[int, ...]]:
+    return SHAPES | {"embedding": (edge + 1, WIDTH)}
+
+
+def _start(edge: int) -> dict[str, np.ndarray]:
     rng = np.random.default_rng(5)
     scale = {"embedding": 0.1, "inner": 0.2, "outer": 0.2}
-    return {name: (rng.standard_normal(shape) * scale.get(name, 0)).astype(np.float32) for name, shape in SHAPES.items()}
+    return {name: (rng.standard_normal(shape) * scale.get(name, 0)).astype(np.float32) for name, shape in _shapes(edge).items()}
 
 
-def _padded(ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _padded(ids: np.ndarray, counts: np.ndarray, edge) -> tuple[np.ndarray, np.ndarray]:
     """The ids with two edges after every text and before the first, and the places of the words."""
     places = np.arange(len(ids)) + 2 + 2 * np.repeat(np.arange(len(counts)), counts)
-    out = np.full(len(ids) + 2 * len(counts) + 2, EDGE)
+    out = np.full(len(ids) + 2 * len(counts) + 2, edge, ids.dtype)
     out[places] = ids
     return out, places
 
@@ -138,7 +165,7 @@ def _train(weights: dict[str, np.ndarray], past: dict[str, np.ndarray], ids: np.
     for name, slope in slopes.items():
         past[name] += slope**2
         weights[name] -= RATE * slope / np.sqrt(past[name])
-    order = np.argsort(context.astype(np.min_scalar_type(EDGE)), axis=None, kind="stable")  # short integers sort fastest
+    order = np.argsort(context.astype(np.min_scalar_type(len(weights["embedding"]))), axis=None, kind="stable")  # short integers sort fastest
     seen_ids = context.ravel()[order]
     firsts = np.flatnonzero(np.diff(seen_ids, prepend=-1))
     rows = seen_ids[firsts]
@@ -153,12 +180,12 @@ def fit_masked_model(docs: DataFrame, text: str = "text") -> MaskedModel:
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches):
-        known, weights = shared.value, _start()
-        past = {name: np.full(shape, 1e-2, np.float32) for name, shape in SHAPES.items()}
+        known, weights = shared.value, _start(shared.value.edge)
+        past = {name: np.full(shape, 1e-2, np.float32) for name, shape in _shapes(known.edge).items()}
         trained = 0
         for batch in batches:
             for _, words, counts in _words(batch.column(0).to_pylist()):
-                ids, places = _padded(known.lookup(words), counts)
+                ids, places = _padded(known.lookup(words), counts, known.edge)
                 masked = np.random.default_rng(len(words)).permutation(places)
                 for k in range(0, len(masked), BATCH):
                     part = masked[k : k + BATCH]
@@ -170,33 +197,131 @@ def fit_masked_model(docs: DataFrame, text: str = "text") -> MaskedModel:
 
     parts = docs.select(text).mapInArrow(run, "n double, weights array<double>")
     cells = parts.select("n", F.posexplode("weights").alias("place", "value")).groupBy("place").agg((F.sum("value") / F.sum("n")).alias("value"))
-    table = cells.toPandas()  # one row per weight of the network
-    weights = _start()
+    table = cells.toArrow()  # one row per weight of the network
+    weights = _start(vocabulary.edge)
     if len(table):
         flat = np.zeros(len(table), np.float32)
-        flat[table["place"]] = table["value"]
-        cuts = np.cumsum([np.prod(s) for s in SHAPES.values()])[:-1]
-        weights = {name: part.reshape(SHAPES[name]) for name, part in zip(SHAPES, np.split(flat, cuts))}
-    return MaskedModel(vocabulary, weights)
+        flat[table["place"].to_numpy()] = table["value"].to_numpy()
+        shapes = _shapes(vocabulary.edge)
+        cuts = np.cumsum([np.prod(s) for s in shapes.values()])[:-1]
+        weights = {name: part.reshape(shapes[name]) for name, part in zip(shapes, np.split(flat, cuts))}
+    return MaskedModel(vocabulary, weights, count_pairs(docs, text, vocabulary.buckets))
+
+
+def _pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return mix(left * U(0x9E3779B97F4A7C15) + right + U(1))
+
+
+def _neighbourhood(words: np.ndarray, counts: np.ndarray):
+    """Of every word: its key, those of the words before and after it, and those of the two pairs they make."""
+    padded, places = _padded(words, counts, U(0))
+    before, own, after = padded[places - 1], padded[places], padded[places + 1]
+    return own, before, after, _pair(before, own), _pair(own, after)
+
+
+def _dealt(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that sorts keys by bucket, the buckets that have any, and where each begins and ends."""
+    bucket = (keys % U(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    found, sizes = np.unique(bucket, return_counts=True)
+    return order, found, np.concatenate([[0], np.cumsum(sizes)])
+
+
+def _flat(column) -> np.ndarray:
+    return column.combine_chunks().flatten().to_numpy() if len(column) else np.zeros(0, np.int64)
+
+
+def count_pairs(docs: DataFrame, text: str, buckets: int) -> DataFrame:
+    """How often every word and every pair of adjacent words occurs: (bucket, keys, counts), a row per bucket of keys.
+
+    The ends of a text count as a word with key 0.
+    """
+
+    def tally(batches):
+        for batch in batches:
+            for _, words, counts in _words(batch.column(0).to_pylist()):
+                own, _, after, left, right = _neighbourhood(words, counts)
+                keys, n = np.unique(np.concatenate([own, left, right[after == 0], np.zeros((counts > 0).sum(), np.uint64)]), return_counts=True)
+                order, found, cuts = _dealt(keys, buckets)
+                yield pa.RecordBatch.from_arrays([pa.array(found), list_array(keys[order].view(np.int64), cuts), list_array(n[order], cuts)], names=names)
+
+    def merge(table):
+        keys, which = np.unique(_flat(table["keys"]), return_inverse=True)
+        n = np.bincount(which, _flat(table["counts"]), len(keys)).astype(np.int64)
+        ends = np.array([0, len(keys)])
+        return pa.table([table["bucket"].slice(0, 1), list_array(keys, ends), list_array(n, ends)], names=names)
+
+    names = ["bucket", "keys", "counts"]
+    schema = "bucket long, keys array<long>, counts array<long>"
+    return materialise(docs.select(text).mapInArrow(tally, schema).groupBy("bucket").applyInArrow(merge, schema), "pairs")
+
+
+def beside(base: np.ndarray, pairs: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """Probability of words with probability ``base``, given a neighbour seen ``seen`` times, ``pairs`` of them beside the word.
+
+    The number of different words beside a word grows with about the root of its count, and with
+    it the weight of ``base``.
+    """
+    weight = 1 + 4 * np.sqrt(seen)
+    return (pairs + weight * base) / (seen + weight)
 
 
 def score_texts(docs: DataFrame, model: MaskedModel, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """``keep``, ``n_words``, ``log_likelihood`` (the sum over all words) and ``per_word`` (its mean) for every row.
 
-    Null, empty and blank texts have no words, a sum of 0 and a null mean.
+    Null, empty and blank texts have no words, a sum of 0 and a null mean.  One occurrence of every
+    word and pair, the text's own, is not taken as evidence for it.  Blocks of texts ask the table
+    of counts for their words and pairs, each once per block.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(texts):
-        known, weights = shared.value.vocabulary, shared.value.weights
-        sums, sizes = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
-        for a, words, counts in _words(texts):
-            ids, places = _padded(known.lookup(words), counts)
-            own = ids[places]
-            logs = known.log_share[own] + log_probabilities(weights, ids, places, known.classes[own])
-            sizes[a : a + len(counts)] = counts
-            sums[a : a + len(counts)] = np.bincount(np.repeat(np.arange(len(counts)), counts), logs, len(counts))
-        means = [s / n if n else None for s, n in zip(sums.tolist(), sizes.tolist())]
-        return {"n_words": sizes, "log_likelihood": sums, "per_word": means}
-
-    return map_text(docs, text, list(keep), "n_words bigint, log_likelihood double, per_word double", score)
+    shared = docs.sparkSession.sparkContext.broadcast((model.vocabulary, model.weights))
+    buckets = model.vocabulary.buckets
+    fields = docs.select(*keep).schema.fields
+    block_schema = T.StructType([*[T.StructField(f"_{i}", f.dataType) for i, f in enumerate(fields)], T.StructField("text", T.StringType()), T.StructField("block", T.LongType())])
+
+    def number(batches):
+        block = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            sizes = [len(t or "") for t in batch.column(len(keep)).to_pylist()]
+            for a, b in slices(sizes, CHUNK, len(sizes)):
+                yield pa.RecordBatch.from_arrays([*batch.slice(a, b - a).columns, pa.array([block] * (b - a), pa.int64())], names=block_schema.names)
+                block += 1
+
+    def read(texts):
+        parts = list(_words(texts))
+        words = np.concatenate([np.zeros(0, np.uint64), *(w for _, w, _ in parts)])
+        counts = np.concatenate([np.zeros(0, np.int64), *(n for _, _, n in parts)])
+        around = _neighbourhood(words, counts)
+        return words, counts, around, np.unique(np.concatenate([np.zeros(1, np.uint64), around[0], *around[3:]]))
+
+    def ask(table):
+        keys = read(table["text"].to_pylist())[3]
+        order, found, cuts = _dealt(keys, buckets)
+        return pa.table([pa.array([table["block"][0].as_py()] * len(found), pa.int64()), pa.array(found), list_array(keys[order].view(np.int64), cuts)], names=["block", "bucket", "keys"])
+
+    def answer(asked, known):
+        keys, n = _flat(known["keys"]), _flat(known["counts"])
+        wanted = _flat(asked["keys"])
+        at = np.minimum(np.searchsorted(keys, wanted), max(0, len(keys) - 1))
+        found = np.where(keys[at] == wanted, n[at], 0) if len(keys) else np.zeros(len(wanted), np.int64)
+        cuts = np.concatenate([[0], np.cumsum(pc.list_value_length(asked["keys"]).to_numpy(), dtype=np.int64)])
+        return pa.table([asked["block"], asked["bucket"], list_array(found, cuts)], names=["block", "bucket", "counts"])
+
+    def score(table, answers):
+        known, weights = shared.value
+        words, counts, (own, before, after, left, right), keys = read(table["text"].to_pylist())
+        n = np.zeros(len(keys), np.int64)
+        n[_dealt(keys, buckets)[0]] = _flat(answers.sort_by("bucket")["counts"])
+        others = lambda k: np.maximum(n[np.searchsorted(keys, k)] - 1, 0)
+        ids, places = _padded(known.lookup(words), counts, known.edge)
+        classes = known.classes[ids[places]]
+        base = np.exp(log_probabilities(weights, ids, places, classes)) * (others(own) + 1) / known.class_sizes[classes]
+        logs = np.log((beside(base, others(left), others(before)) + beside(base, others(right), others(after))) / 2)
+        sums = np.bincount(np.repeat(np.arange(len(counts)), counts), logs, len(counts))
+        means = [s / k if k else None for s, k in zip(sums.tolist(), counts.tolist())]
+        return pa.table([*table.columns[: len(keep)], pa.array(counts, pa.int64()), pa.array(sums, pa.float64()), pa.array(means, pa.float64())], names=out.names)
+
+    blocks = materialise(docs.select(*keep, F.col(text).alias("_text")).mapInArrow(number, block_schema), "blocks")
+    asked = blocks.select("text", "block").groupBy("block").applyInArrow(ask, "block long, bucket long, keys array<long>")
+    answers = asked.groupBy("bucket").cogroup(model.pairs.groupBy("bucket")).applyInArrow(answer, "block long, bucket long, counts array<long>")
+    out = T.StructType([*fields, *T.StructType.fromDDL("n_words bigint, log_likelihood double, per_word double").fields])
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, out)

@@ -113,6 +113,14 @@ def test_every_place_of_short_texts_is_learnt(spark):
     assert scores.agg(F.min("per_word")).first()[0] > -4  # every word has a share of 1 in 128, log -4.9
 
 
+def test_rare_words_are_told_apart_by_their_neighbours(spark):
+    rows = [(i, f"x{i % 12000} y{i % 12000}") for i in range(36000)]
+    model = masked_lm.fit_masked_model(spark.createDataFrame(rows, DOCS))
+    asked = spark.createDataFrame([(k, f"x{k} y{k}") for k in range(20)] + [(100 + k, f"x{k} y{k + 1}") for k in range(20)], DOCS)
+    got = {r["doc_id"]: r["per_word"] for r in masked_lm.score_texts(asked, model).collect()}
+    assert all(got[k] > got[100 + k] + 1 for k in range(20))
+
+
 # Repeated lines -------------------------------------------------------------------------
 
 def test_repeated_runs(spark):
