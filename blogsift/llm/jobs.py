@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blogsift.llm import html_text, language, line_dedup, masked_lm, mixing, multiset_hash, near_duplicates, quality, sentencepiece_codec, top_k
+from blogsift.llm import fill_in_middle, html_text, language, licenses, line_dedup, masked_lm, mixing, multiset_hash, near_duplicates, quality, sentencepiece_codec, top_k
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -87,3 +87,16 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth vector."""
     vectors = read(spark, folder, "embeddings")
     return top_k.top_k(vectors.where("vec_id % 50 = 0"), vectors)
+
+
+def fill_in_the_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document after its parts were rearranged for fill-in-the-middle training, and after the way back."""
+    rows = fill_in_middle.restore(fill_in_middle.rearrange(read(spark, folder, "documents")))
+    digest = lambda name: F.sha2(F.col(name).cast("binary"), 256).alias(f"{name}_sha256")
+    return rows.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest("output"), digest("restored"))
+
+
+def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that every document names or bears."""
+    docs = read(spark, folder, "documents")
+    return licenses.scan_licenses(docs, licenses.build_index(docs))
