@@ -44,8 +44,11 @@ LABELS = frozenset(
     "ad ads advert advertisement adverts breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer menu modal nav navbar navigation "
     "newsletter notice notices pagination popup promo promoted recommended related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
-# The same, but inside the article they name its title.
 HEADS = frozenset(["header", "banner", "masthead"])
+# Inside the article, only blocks that bear one of these names as a whole are no part of it; a heading,
+# a paragraph or a section may hold such a word in the name of its subject.
+PARTS = frozenset("ad ads advert advertisement comments comment-list comments-area disqus_thread newsletter related-posts related-articles share share-buttons sharing social-share sponsored".split())
+BLOCKS = frozenset("div section ul ol dl table".split())
 # Words that tell a reader's or another article from the page's own.
 READERS = frozenset("comment comments reply replies related promo promoted sponsored ad teaser".split())
 # An open element of the first kind ends where one of the second kind begins.
@@ -134,11 +137,15 @@ def is_aside(e: Element) -> bool:
         return True
     if not e.attributes or e.tag in ("body", "html"):
         return False
-    labels = READERS if e.tag in MAIN else LABELS if e.main else LABELS | HEADS
+    inside = e.main and e.tag not in MAIN
+    labels = READERS if e.tag in MAIN else LABELS | HEADS
     for name, word in marks(e.attributes):
         if name == "hidden" or name == "aria-hidden" and word == "true" or name == "role" and word in ROLES:
             return True
-        if name in ("class", "id") and not word.startswith(("has-", "with-", "no-")) and labels.intersection(re.split(r"[^a-z]+", word)):
+        if inside:
+            if name in ("class", "id") and e.tag in BLOCKS and word in PARTS:
+                return True
+        elif name in ("class", "id") and not word.startswith(("has-", "with-", "no-")) and labels.intersection(re.split(r"[^a-z]+", word)):
             return True
     return False
 
