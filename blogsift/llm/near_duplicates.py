@@ -5,8 +5,8 @@ Class representatives that agree on all minima of a band become candidates; the
 of their minima estimate the similarity, and pairs that may reach the threshold are confirmed on
 the full sets.  Confirmed links join classes into components.
 
-With the defaults, a pair at the similarity of 0.85 shares no band once in three million cases,
-and the estimate, five standard deviations below the threshold at least, passes it.
+A pair at the similarity of 0.8 shares no band once in three million cases.  The estimate has to lie
+five standard deviations below the threshold to rule a pair out, and small sets skip it.
 """
 
 from __future__ import annotations
@@ -23,8 +23,9 @@ from blogsift.llm.batches import list_array, slices
 from blogsift.llm.hashing import SPACE, U, mix, piece_hashes
 from blogsift.session import materialise
 
-BANDS, ROWS = 32, 6
-MINIMA = BANDS * ROWS
+BANDS, ROWS = 38, 5
+MINIMA = 192  # of which the bands use the first 190
+SMALL = 64  # shingles of a set that is compared without an estimate
 BITS = 2  # kept of each minimum, in one plane of 64-bit words each
 CHUNK = 2_000_000  # bytes of text hashed at once
 MEMBERS = 256  # documents of a component compared with as many others in one task
@@ -74,8 +75,9 @@ def signatures(docs: DataFrame, id_col: str, text: str, size: int) -> DataFrame:
         for batch in batches:
             sets = shingle_sets(batch.column(1).to_pylist(), size)
             least = np.array([_minima(s, factors) for s in sets]).reshape(len(sets), MINIMA)
-            bands = mix((least * mixers).reshape(len(sets), BANDS, ROWS).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
-            planes = [np.packbits((least >> U(b) & U(1)).astype(np.uint8), axis=1).view(np.int64) for b in range(BITS)]
+            bands = mix((least * mixers)[:, : BANDS * ROWS].reshape(len(sets), BANDS, ROWS).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
+            mixed = mix(least)  # the low bits of a product depend on the low bits of its factors alone
+            planes = [np.packbits((mixed >> U(b) & U(1)).astype(np.uint8), axis=1).view(np.int64) for b in range(BITS)]
             keys = [np.array([f(s) for s in sets], np.uint64).view(np.int64) for f in (lambda s: s.sum(dtype=np.uint64), lambda s: mix(s).sum(dtype=np.uint64))]
             lists = [list_array(x.reshape(-1).view(np.int64), np.arange(len(sets) + 1) * x.shape[1]) for x in (np.ascontiguousarray(bands), np.ascontiguousarray(np.hstack(planes)))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(list(map(len, sets)), pa.int64()), *map(pa.array, keys), *lists], names=names)
@@ -92,6 +94,11 @@ def estimate(a: str, b: str) -> F.Column:
     return (1 - differ / F.lit(float(MINIMA)) - chance) / (1 - chance)
 
 
+def may_be_near(a: str, b: str, floor: float) -> F.Column:
+    """Whether two signatures (structs of bits and n_shingles) leave the threshold within reach."""
+    return (F.least(f"{a}.n_shingles", f"{b}.n_shingles") < SMALL) | (estimate(f"{a}.bits", f"{b}.bits") >= floor)
+
+
 def _any(planes):
     out = planes[0]
     for p in planes[1:]:
@@ -162,9 +169,9 @@ def loose_ends(members: DataFrame, bits: DataFrame, joined: DataFrame, floor: fl
     placed = members.where("n > 2").join(owner, "id", "left").join(hubs, "hub", "left")
     placed = placed.select("band", "id", F.coalesce("component_id", "id").alias("component"), F.coalesce("hub_component", "hub").alias("main"), F.col("hub_component").isNotNull().alias("grown"))
     apart = materialise(placed.where("component <> main").join(bits, "id"), "apart")
-    left = apart.select("band", F.col("id").alias("a"), F.col("component").alias("of_a"), F.col("bits").alias("bits_a"))
-    right = apart.select("band", F.col("component").alias("of_b"), F.col("bits").alias("bits_b"))
-    met = left.join(right.withColumnRenamed("band", "band_b"), (F.col("band") == F.col("band_b")) & (F.col("of_b") < F.col("of_a")) & (estimate("bits_a", "bits_b") >= floor))
+    left = apart.select("band", F.col("id").alias("a"), F.col("component").alias("of_a"), F.col("signature").alias("one"))
+    right = apart.select("band", F.col("component").alias("of_b"), F.col("signature").alias("other"))
+    met = left.join(right.withColumnRenamed("band", "band_b"), (F.col("band") == F.col("band_b")) & (F.col("of_b") < F.col("of_a")) & may_be_near("one", "other", floor))
     # A hub alone in its component has met all members of the bucket.
     return apart.where("grown").select("id", F.col("main").alias("component")).union(met.select("a", "of_b")).distinct()
 
@@ -226,11 +233,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     shared = entries.groupBy("band").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1")
     members = materialise(entries.join(shared, "band"), "buckets")
     floor = _floor(percent)
-    bits = heads.select("id", "bits")
+    bits = heads.select("id", F.struct("bits", "n_shingles").alias("signature"))
 
     def candidates(pairs: DataFrame) -> DataFrame:
-        with_bits = pairs.join(bits.select(F.col("id").alias("a"), F.col("bits").alias("bits_a")), "a").join(bits.select(F.col("id").alias("b"), F.col("bits").alias("bits_b")), "b")
-        return materialise(with_bits.where(estimate("bits_a", "bits_b") >= floor).select("a", "b"), "candidates")
+        with_bits = pairs.join(bits.select(F.col("id").alias("a"), F.col("signature").alias("one")), "a").join(bits.select(F.col("id").alias("b"), F.col("signature").alias("other")), "b")
+        return materialise(with_bits.where(may_be_near("one", "other", floor)).select("a", "b"), "candidates")
 
     # Every member against its bucket's smallest id: this alone joins most groups of near copies.
     stars = candidates(members.where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct())
