@@ -69,9 +69,13 @@ class Codec:
         return re.sub(" +", " ", text).strip(" ") if self.squeeze else text
 
     def split(self, texts: list[str]) -> pa.ListArray:
-        """The words of normalised texts, without the mark that each begins with; further spaces become marks."""
+        """The words of normalised texts, without the mark that each begins with; further spaces become marks.
+
+        A mark in the text itself is the same symbol as a space, so it separates words likewise.
+        """
         if not self.words:
             return pa.array([[t.replace(" ", MARK)] for t in texts], pa.list_(pa.string()))
+        texts = [t.replace(MARK, " ") if MARK in t else t for t in texts]
         plain = [EXTRA.sub(MARK, t) if "  " in t or t[:1] == " " or t[-1:] == " " else t for t in texts]
         return pc.split_pattern(pa.array(plain, pa.string()), " ")
 
@@ -102,7 +106,9 @@ class Codec:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All ids, the offset at which each text's ids begin, and whether decoding gives the normalised text back."""
-        parts = self.split([self.normalise(t) for t in texts])
+        texts = [self.normalise(t) for t in texts]
+        marked = np.fromiter((MARK in t for t in texts), bool, len(texts))
+        parts = self.split(texts)
         coded = parts.flatten().dictionary_encode()
         words = coded.dictionary.to_pylist()
         if len(self.places) > KNOWN:
@@ -116,7 +122,7 @@ class Codec:
         out = self.pool[np.repeat(self.starts[which] - (ends - lengths), lengths) + np.arange(lengths.sum())]
         bounds = parts.offsets.to_numpy()
         wrong = np.concatenate([[0], np.cumsum(~self.same[which])])
-        return out, np.concatenate([[0], ends])[bounds], wrong[bounds[1:]] == wrong[bounds[:-1]]
+        return out, np.concatenate([[0], ends])[bounds], (wrong[bounds[1:]] == wrong[bounds[:-1]]) & ~marked
 
     def decode(self, ids: list[list[int]]) -> list[str]:
         texts = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
@@ -139,18 +145,21 @@ def encode_texts(docs: DataFrame, model: bytes, text: str = "text", keep: tuple[
     """``keep``, ``tokens`` (ids), ``n_tokens`` and ``restored`` for every row.
 
     ``restored`` says whether decoding gives the normalised text back; it is false for texts that
-    hold the white space mark itself only if the model alters them.  Null and empty texts have no
+    hold the white space mark itself, which comes back as a space.  Null and empty texts have no
     tokens.  A text that the rebuilt model would encode otherwise than the original ends the job.
     """
 
     def run(batches):
         own = codec(model, threads)
-        for batch in batches:
-            column = batch.column(len(keep))
-            for a, b in slices(pc.fill_null(pc.binary_length(column), 0).to_pylist(), CHUNK, batch.num_rows):
-                ids, offsets, same = own.encode([t or "" for t in column.slice(a, b - a).to_pylist()])
-                columns = [c.slice(a, b - a) for c in batch.columns[: len(keep)]]
-                yield pa.RecordBatch.from_arrays([*columns, list_array(ids, offsets), pa.array(np.diff(offsets)), pa.array(same)], names=[*keep, "tokens", "n_tokens", "restored"])
+        try:
+            for batch in batches:
+                column = batch.column(len(keep))
+                for a, b in slices(pc.fill_null(pc.binary_length(column), 0).to_pylist(), CHUNK, batch.num_rows):
+                    ids, offsets, same = own.encode([t or "" for t in column.slice(a, b - a).to_pylist()])
+                    columns = [c.slice(a, b - a) for c in batch.columns[: len(keep)]]
+                    yield pa.RecordBatch.from_arrays([*columns, list_array(ids, offsets), pa.array(np.diff(offsets)), pa.array(same)], names=[*keep, "tokens", "n_tokens", "restored"])
+        finally:
+            own.forget()  # the worker may live on for other tasks, which need the memory
 
     rows = docs.select(*keep, F.col(text).alias("_text"))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
