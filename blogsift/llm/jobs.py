@@ -12,7 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blogsift.llm import fill_in_middle, html_text, language, licenses, line_dedup, masked_lm, mixing, multiset_hash, near_duplicates, quality, sentencepiece_codec, top_k
+from blogsift.llm import batches, fill_in_middle, html_text, language, licenses, line_dedup, masked_lm, mixing, multiset_hash, near_duplicates, quality, sentencepiece_codec, top_k
+
+LABELLED = 20_000  # documents of each label, at most, that the quality classifier learns from
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -54,10 +56,15 @@ def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def classify_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Probability of good quality of every document, and 1 where it reaches 0.7."""
+    """Probability of good quality of every document, and 1 where it reaches 0.7.
+
+    The classifier learns from about ``LABELLED`` documents of each label, or all where there are
+    fewer.  Their ids are broadcast, so the texts are read where they lie.
+    """
     docs = read(spark, folder, "documents").select("doc_id", "text")
-    labels = read(spark, folder, "labels").select("doc_id", "quality").where(~held_out())
-    scored = quality.score_quality(docs, quality.fit_quality(docs.join(labels, "doc_id")))
+    labels = read(spark, folder, "labels").select("doc_id", "quality").where(~held_out() & F.col("quality").isin(0, 1))
+    labelled = docs.join(F.broadcast(batches.bounded_sample(labels, "quality", "doc_id", LABELLED)), "doc_id")
+    scored = quality.score_quality(docs, quality.fit_quality(labelled))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
