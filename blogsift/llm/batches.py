@@ -5,11 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+PIECE = 4_000_000  # characters handled at once
+
 
 def slices(sizes, limit: int, rows: int) -> Iterator[tuple[int, int]]:
     """Consecutive [start, stop) ranges of at most ``rows`` items and about ``limit`` units of size."""
@@ -42,6 +45,20 @@ def map_text(rows: DataFrame, text: str, keep: list[str], columns: str, compute:
     return rows.select(*keep, *[] if text in keep else [F.col(text).alias("_text")]).mapInArrow(run, schema)
 
 
+def text_column(text: str, columns: str, compute: Callable) -> Column:
+    """A struct of the ``columns`` that ``compute(list of texts)`` returns, as in ``map_text``.
+
+    Only the text is sent to Python, in pieces of about ``PIECE`` characters; the row stays where it is.
+    """
+
+    def run(texts: pd.Series) -> pd.DataFrame:
+        values = texts.tolist()
+        parts = [pd.DataFrame(compute(values[a:b])) for a, b in slices([len(t or "") for t in values], PIECE, len(values))]
+        return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=T.StructType.fromDDL(columns).names)
+
+    return F.pandas_udf(run, columns)(F.col(text))
+
+
 def _arrow(kind: T.DataType) -> pa.DataType:
     simple = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(), "string": pa.string(), "float": pa.float32()}
     if isinstance(kind, T.ArrayType):

@@ -16,10 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blogsift.llm.batches import bounded_sample, map_text, slices
+from blogsift.llm.batches import bounded_sample, map_text, slices, text_column
 
 SYMBOLS = 128  # word boundary, a to z, and 101 classes for the letters of other scripts
 UNDETERMINED = "und"
+PREDICTION = "lang_pred string, score double"
 CHUNK = 400_000  # characters handled at once
 GRAMS = 8192  # n-gram vectors held at once
 
@@ -125,6 +126,16 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles, text: str =
     A null text or one without letters gets ``und`` and 0.  Of equally near languages, the first
     by name is taken.
     """
+    return map_text(docs, text, list(keep), PREDICTION, predictor(docs, profiles))
+
+
+def language_of(docs: DataFrame, profiles: LanguageProfiles, text: str = "text"):
+    """A struct column of ``docs`` with the ``lang_pred`` and ``score`` of ``identify_languages``."""
+    return text_column(text, PREDICTION, predictor(docs, profiles))
+
+
+def predictor(docs: DataFrame, profiles: LanguageProfiles):
+    """The function from texts to languages and cosines that the workers run."""
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
 
     def predict(texts):
@@ -138,4 +149,4 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles, text: str =
         names = [UNDETERMINED if b else p.languages[i] for i, b in zip(best, blank)]
         return {"lang_pred": names, "score": np.where(blank, 0.0, np.clip(near.max(axis=1), 0, 1)).astype(float)}
 
-    return map_text(docs, text, list(keep), "lang_pred string, score double", predict)
+    return predict

@@ -81,6 +81,16 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in got)
 
 
+@pytest.mark.parametrize("size, percent, length", [(3, 85, 8), (5, 80, 8)])
+def test_short_texts_at_the_threshold_are_linked(spark, size, percent, length):
+    """One more word makes 6 of 7, or 4 of 5, shingles common."""
+    rng = random.Random(14)
+    texts = [words(rng, length, "abcdefghijklmnopqrst") for _ in range(5000)]
+    rows = [(2 * i + k, t + " end" * k) for i, t in enumerate(texts) for k in (0, 1)]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, DOCS), words=size, percent=percent)
+    assert got.where("component_id = doc_id - doc_id % 2").count() == len(rows)
+
+
 def test_components_of_a_long_chain(spark):
     order = random.Random(2).sample(range(200), 200)
     edges = spark.createDataFrame(list(zip(order, order[1:])), "a long, b long")

@@ -45,6 +45,11 @@ def test_articles_in_removed_parts_are_not_the_main_text(other):
     assert html_text.main_text(html_text.parse(f"<body><div class=content><p>own text</p></div>{other}</body>"), frozenset()) == "own text"
 
 
+def test_the_article_keeps_what_only_sounds_like_an_aside():
+    page = '<article><h1 class="social">Title</h1><p id="comment-on-law">one</p><section class="related-work"><p class="ad">two</p></section><div class="ad">buy</div></article>'
+    assert html_text.main_text(html_text.parse(page), frozenset()) == "Title one two"
+
+
 # Token ids ------------------------------------------------------------------------------
 
 TEXTS = ["", " ", "  a  b ", "日本語 x", "a\nb\tc", "🙂🙂", "<s> </s>", "é ﬁ", "a   b    c ", "\0a \0", "word " * 5000, "x" * 3000, "a b"]
@@ -69,6 +74,15 @@ def test_ids_equal_the_original_and_decode_to_the_text(spark, model):
         assert r["tokens"] == original.encode(text) and r["n_tokens"] == len(r["tokens"]) and r["restored"] and r["decoded"] == text
 
 
+def test_texts_with_the_white_space_mark(model):
+    rng = random.Random(5)
+    codec = sentencepiece_codec.Codec(model)
+    texts = ["b▁  t", "▁  a", *("".join(rng.choices(["a", "the", "▁", " ", "  ", "\n", "漢"], k=rng.randrange(12))) for _ in range(2000))]
+    ids, offsets, same = codec.encode(texts)
+    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == codec.original.encode(texts)
+    assert same.tolist() == ["▁" not in t for t in texts]
+
+
 def test_unigram_model_with_byte_fallback():
     from sentencepiece import SentencePieceProcessor
     from sentencepiece import sentencepiece_model_pb2 as schema

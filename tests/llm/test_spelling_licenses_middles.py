@@ -91,7 +91,7 @@ def test_named_and_borne_licenses(spark):
     rng = random.Random(3)
     texts = {
         1: "The MIT License. mit-license, Apache\nLICENSE",
-        2: f"// {mit[:50]}\n// {mit[50:]}",
+        2: "// " + mit.replace(", ", ",\n// "),
         3: "one two " + bsd.replace(" ", "\n * ") + " MIT license",
         4: " ".join(rng.sample(bsd.split(), len(bsd.split()))),  # the same words in another order
         5: None,
