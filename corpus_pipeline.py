@@ -17,14 +17,13 @@ def keep_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     profiles = language.fit_languages(docs)
     if not profiles.languages:  # no document names its language
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.identify_languages(docs, profiles, keep=tuple(docs.columns))
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
+    return docs.where(language.language_of(docs, profiles)["lang_pred"] != language.UNDETERMINED)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Delete passages that occurred before, and documents of which nothing else is left."""
     cut = F.col("lines_removed") > 0
-    cleaned = line_dedup.remove_repeated_runs(docs).where(~cut | (F.trim("text") != ""))
+    cleaned = line_dedup.remove_repeated_runs(docs).where(~cut | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     return cleaned.withColumn("n_chars", F.when(cut, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
