@@ -20,7 +20,7 @@ from blogsift.llm.batches import slices
 from blogsift.llm.hashing import NEWLINE, SPACE, U, mix, piece_hashes
 from blogsift.session import materialise
 
-CHUNK = 8_000_000  # bytes of text handled at once
+CHUNK = 1_000_000  # bytes of text handled at once; the hashes take about fifty times as much
 PLACE = 24  # low bits that hold a line's place while minima are taken
 FACTOR = 0x9E3779B97F4A7C15
 

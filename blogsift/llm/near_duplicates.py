@@ -27,7 +27,7 @@ BANDS, ROWS = 38, 5
 MINIMA = 192  # of which the bands use the first 190
 SMALL = 64  # shingles of a set that is compared without an estimate
 BITS = 2  # kept of each minimum, in one plane of 64-bit words each
-CHUNK = 2_000_000  # bytes of text hashed at once
+CHUNK = 500_000  # bytes of text hashed at once
 MEMBERS = 256  # documents of a component compared with as many others in one task
 
 
