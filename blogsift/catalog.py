@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from blogsift.functions.text import message_field
 from blogsift.functions.text import split_words as split_terms
-from blogsift.operators import features, messages, predictions, registry, sketches, stopwords, tokens, trends
-from blogsift.plans import ingest, posts, scoring, tfidf
+from blogsift.operators import campaigns, compounds, features, messages, predictions, registry, sketches, stopwords, tokens, topics, trends
+from blogsift.operators import search as text_search
+from blogsift.plans import ingest, labels, posts, scoring, tfidf, thresholds, updates
 from blogsift.plans import messages as msg_plans
 from blogsift.plans import registration, selection, spam_filter
 from blogsift.schemas import PREDICTIONS, REGISTRY
@@ -340,6 +341,47 @@ def spam_term_trends(spark, tables_dir):
     return trends.term_trends(t.blog_registry, t.spam_tokens)
 
 
+def choose_spam_threshold(spark, tables_dir, max_percent: float = 1.0):
+    t = _t(spark, tables_dir)
+    return thresholds.choose_spam_threshold(t.blog_registry, t.post_tokens, t.spam_tokens, max_percent)
+
+
+def find_mislabelled_posts(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return labels.find_mislabelled_posts(t.blog_registry, t.post_tokens, t.spam_tokens)
+
+
+def update_spam_model(spark, tables_dir, model_folder: str | None = None):
+    """Test and update the spam model month by month; every version is saved under ``model_folder``."""
+    t = _t(spark, tables_dir)
+    return updates.update_spam_model(t.blog_registry, t.post_tokens, t.spam_tokens, model_folder or fresh_dir(spark, "model-versions"))
+
+
+def find_spam_campaigns(spark, tables_dir, min_digits: int = 8):
+    t = _t(spark, tables_dir)
+    return campaigns.spam_campaigns(t.spam_tokens, t.blog_registry, min_digits)
+
+
+def find_compound_nouns(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return compounds.compound_nouns(t.post_tokens.unionByName(t.spam_tokens))
+
+
+def search_posts(spark, tables_dir, top: int = 10):
+    """The posts of both token tables that match each probe text best."""
+    t = _t(spark, tables_dir)
+    index = text_search.build_index(t.post_tokens.unionByName(t.spam_tokens))
+    return text_search.search(index, t.probe_texts, "probe_id", "text", top)
+
+
+def group_posts_by_topic(spark, tables_dir, n_topics: int = 20, terms_path: str | None = None):
+    """The topic of every normal post; the ten most typical terms of each topic are written to ``terms_path``."""
+    t = _t(spark, tables_dir)
+    grouped = topics.group_by_topic(tfidf.tfidf_posts(t.post_tokens), features.CLASSIFIER_WIDTH, n_topics)
+    topics.typical_terms(grouped, t.post_tokens).write.parquet(terms_path or fresh_dir(spark, "topic-terms"))
+    return grouped
+
+
 # Registration -------------------------------------------------------------------------
 
 def repair_registry(spark, tables_dir):
@@ -372,6 +414,11 @@ def model_disagreements(spark, tables_dir):
     return predictions.model_disagreements(_t(spark, tables_dir).test_results)
 
 
+def verdicts_before_labels(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return predictions.verdicts_before_labels(t.blog_registry, t.test_results)
+
+
 def scoring_coverage(spark, tables_dir):
     t = _t(spark, tables_dir)
     return predictions.scoring_coverage(t.test_results, t.blog_registry)

@@ -27,6 +27,8 @@ from blogsift.session import materialise
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BROADCAST_WEIGHT_ROWS = 4_000_000
+# Feature values per task and step: a step's fixed cost is per task, so small inputs get few of them.
+VALUES_PER_TASK = 4_000_000
 
 
 @dataclass
@@ -117,9 +119,10 @@ def fit_logistic(
     stops once ||w_new - w|| < tol * max(||w_new||, 1).
     """
     names = class_names or ["0.0", "1.0"]
-    cached = materialise(arrays, "training-examples").persist(StorageLevel.MEMORY_AND_DISK)
+    table = materialise(arrays, "training-examples")
+    n, values = table.agg(F.coalesce(F.sum("mult"), F.lit(0.0)), F.coalesce(F.sum(F.size("b")), F.lit(0))).first()
+    cached = table.coalesce(1 + values // VALUES_PER_TASK).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n = cached.agg(F.sum("mult")).first()[0] or 0.0
         w = np.zeros(width)
         done = 0
         while n and done < iterations:

@@ -167,6 +167,16 @@ def predict_terms(term_rows: DataFrame, ids: list[str], model: NaiveBayesModel,
     return scored.select(*ids, pred.cast("double").alias("prediction"))
 
 
+def spam_margins(features: DataFrame, ids: list[str], model: NaiveBayesModel) -> DataFrame:
+    """(ids, margin): how much more the second of two labels speaks for itself than the first, in log odds.
+
+    ``features`` holds long-form counts; a null bucket stands for a document without terms.
+    """
+    lean = model_table(model, features.sparkSession).select("bucket", (F.col("theta_1") - F.col("theta_0")).alias("lean"))
+    sums = features.join(lean, "bucket", "left").groupBy(*ids).agg(F.coalesce(F.sum(F.col("tf") * F.col("lean")), F.lit(0.0)).alias("sum"))
+    return sums.select(*ids, (F.col("sum") + (model.log_prior[1] - model.log_prior[0])).alias("margin"))
+
+
 def accuracy(predictions: DataFrame) -> DataFrame:
     """n_test, n_correct and their ratio (null without test rows) from (label, prediction) rows."""
     return predictions.agg(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -78,3 +78,28 @@ def unlogged(rows: DataFrame, log: DataFrame, model_id: str) -> DataFrame:
     """``rows`` whose URL the log does not yet hold for ``model_id``."""
     done = log.where(F.col("model_id") == F.lit(model_id)).select("url")
     return rows.join(done, "url", "left_anti")
+
+
+def verdicts_before_labels(registry: DataFrame, log: DataFrame, labelled_jobs=((1, 0.0), (2, 1.0))) -> DataFrame:
+    """What each model had last said about a post when it was registered as normal or spam.
+
+    One row per dated registration of ``labelled_jobs`` (job, its result) and model that had scored the
+    URL by then.  Of several results logged at the same time the highest counts.  ``agrees`` tells
+    whether the result is that of the job, null without a result.
+
+    Registrations and log rows are sorted together per URL and model, and each registration takes
+    the last log row before it; a URL that is registered and scored often is never multiplied out.
+    """
+    expected = F.create_map(*[F.lit(x) for pair in labelled_jobs for x in pair])
+    dated = registry.where(F.col("job_id").isin(*[job for job, _ in labelled_jobs]) & F.col("reg_date").isNotNull())
+    asked = dated.groupBy("url", "job_id", "reg_date").agg(F.count(F.lit(1)).cast("int").alias("times"))
+    logged = log.groupBy("url", "model_id", "reg_date").agg(F.max("result").alias("result"))
+    models = logged.select("url", "model_id").distinct()
+    nothing = F.lit(None)
+    events = asked.join(models, "url").select("url", "model_id", "reg_date", "job_id", "times", nothing.cast("struct<scored_at: timestamp, result: double>").alias("verdict")).unionByName(
+        logged.select("url", "model_id", "reg_date", nothing.cast("int").alias("job_id"), nothing.cast("int").alias("times"), F.struct(F.col("reg_date").alias("scored_at"), "result").alias("verdict"))
+    )
+    so_far = Window.partitionBy("url", "model_id").orderBy("reg_date", F.col("job_id").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    seen = events.withColumn("verdict", F.last("verdict", ignorenulls=True).over(so_far)).where(F.col("job_id").isNotNull() & F.col("verdict").isNotNull())
+    rows = seen.withColumn("_", F.explode(F.sequence(F.lit(1), F.col("times"))))
+    return rows.select("url", "job_id", F.col("reg_date").alias("registered_at"), "model_id", "verdict.scored_at", "verdict.result", (F.col("verdict.result") == expected[F.col("job_id")]).alias("agrees"))

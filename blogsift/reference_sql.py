@@ -434,6 +434,57 @@ SELECT url, name, type, pos, 'spam' AS source FROM spam_tokens WHERE name IS NOT
 
 NOUN_TERM_COUNTS_SQL = "SELECT name, type, count(*)::BIGINT AS count FROM spam_tokens WHERE type = 'NNG' GROUP BY name, type"
 
+# Nouns side by side, with the log-likelihood ratio of every pair against independent nouns.
+FIND_COMPOUND_NOUNS_SQL = """
+WITH nouns AS (
+  SELECT DISTINCT url, pos, name FROM (SELECT * FROM post_tokens UNION ALL SELECT * FROM spam_tokens)
+  WHERE type IN ('NNG', 'NNP') AND name IS NOT NULL
+), pairs AS (
+  SELECT l.name AS x, r.name AS y, count(*) AS o FROM nouns l JOIN nouns r ON l.url = r.url AND r.pos = l.pos + 1 GROUP BY ALL
+), sums AS (
+  SELECT x, y, o, (sum(o) OVER (PARTITION BY x))::DOUBLE AS a, (sum(o) OVER (PARTITION BY y))::DOUBLE AS b, (sum(o) OVER ())::DOUBLE AS t FROM pairs
+), cells AS (
+  SELECT *, unnest([[o, a * b], [a - o, a * (t - b)], [b - o, (t - a) * b], [t - a - b + o, (t - a) * (t - b)]]) AS cell FROM sums
+), strengths AS (
+  SELECT x AS first_noun, y AS second_noun, o AS n, a * b / t AS expected,
+         2 * sum(CASE WHEN cell[1] > 0 THEN cell[1] * ln(cell[1] * t / cell[2]) ELSE 0 END) AS strength
+  FROM cells GROUP BY x, y, o, a, b, t
+)
+SELECT * FROM strengths WHERE n >= 5 AND n > expected AND strength >= 10.83
+"""
+
+# For every registration as normal or spam, each model's last result up to that time.
+VERDICTS_BEFORE_LABELS_SQL = """
+WITH registered AS (
+  SELECT row_number() OVER () AS row, url, job_id, reg_date AS registered_at FROM blog_registry WHERE job_id IN (1, 2) AND reg_date IS NOT NULL
+), earlier AS (
+  SELECT r.*, l.model_id, l.reg_date AS scored_at, l.result,
+         row_number() OVER (PARTITION BY r.row, l.model_id ORDER BY l.reg_date DESC, l.result DESC NULLS LAST) AS place
+  FROM registered r JOIN test_results l ON l.url = r.url AND l.reg_date <= r.registered_at
+)
+SELECT url, job_id, registered_at, model_id, scored_at, result, result = CASE job_id WHEN 2 THEN 1.0 ELSE 0.0 END AS agrees
+FROM earlier WHERE place = 1
+"""
+
+# Posts joined by common phone numbers; a campaign is what a walk over such posts reaches.
+FIND_SPAM_CAMPAIGNS_SQL = """
+WITH RECURSIVE named AS (
+  SELECT DISTINCT url, name FROM spam_tokens WHERE type = 'SN' AND regexp_full_match(name, '[0-9]{8,}')
+), reached AS (
+  SELECT url AS start, url FROM named
+  UNION
+  SELECT r.start, b.url FROM reached r JOIN named a ON a.url = r.url JOIN named b ON b.name = a.name
+), owners AS (
+  SELECT start AS url, min(url) AS campaign FROM reached GROUP BY start
+)
+SELECT o.url, o.campaign, s.n_posts, s.n_numbers, s.n_known
+FROM owners o JOIN (
+  SELECT campaign, count(DISTINCT o.url) AS n_posts, count(DISTINCT n.name) AS n_numbers,
+         count(DISTINCT o.url) FILTER (o.url IN (SELECT url FROM blog_registry WHERE job_id = 2)) AS n_known
+  FROM owners o JOIN named n ON n.url = o.url GROUP BY campaign
+) s ON s.campaign = o.campaign
+"""
+
 QUERY_SQL = {
     "noun_term_counts": NOUN_TERM_COUNTS_SQL,
     "lines_containing": LINES_CONTAINING_SQL,
@@ -490,4 +541,7 @@ QUERY_SQL = {
     "stream_term_counts": TERM_COUNTS_SQL,
     "ingest_message_lines": INGEST_MESSAGE_LINES_SQL,
     "ingest_token_tables": INGEST_TOKEN_TABLES_SQL,
+    "find_compound_nouns": FIND_COMPOUND_NOUNS_SQL,
+    "verdicts_before_labels": VERDICTS_BEFORE_LABELS_SQL,
+    "find_spam_campaigns": FIND_SPAM_CAMPAIGNS_SQL,
 }

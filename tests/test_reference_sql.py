@@ -20,6 +20,9 @@ ODD_QUERIES = [
     "current_verdicts",
     "orphan_registry_urls",
     "top_terms",
+    "find_compound_nouns",
+    "verdicts_before_labels",
+    "find_spam_campaigns",
 ]
 
 
