@@ -38,7 +38,7 @@ def map_text(rows: DataFrame, text: str, keep: list[str], columns: str, compute:
     def run(batches):
         for batch in batches:
             out = compute(batch.column(place).to_pylist())
-            arrays = [pa.array(out[f.name], type=_arrow(f.dataType)) for f in added.fields]
+            arrays = [pa.array(out[f.name], type=arrow_type(f.dataType)) for f in added.fields]
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], *arrays], names=schema.names)
 
     place = keep.index(text) if text in keep else len(keep)
@@ -59,10 +59,10 @@ def text_column(text: str, columns: str, compute: Callable) -> Column:
     return F.pandas_udf(run, columns)(F.col(text))
 
 
-def _arrow(kind: T.DataType) -> pa.DataType:
+def arrow_type(kind: T.DataType) -> pa.DataType:
     simple = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(), "string": pa.string(), "float": pa.float32()}
     if isinstance(kind, T.ArrayType):
-        return pa.list_(_arrow(kind.elementType))
+        return pa.list_(arrow_type(kind.elementType))
     return simple[kind.simpleString()]
 
 

@@ -6,6 +6,8 @@ import functools
 
 import numpy as np
 
+from blogsift.llm.batches import slices
+
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 NEWLINE = np.zeros(256, bool)
@@ -46,3 +48,11 @@ def piece_hashes(text: bytes, separators: np.ndarray) -> tuple[np.ndarray, np.nd
     first = np.cumsum(lengths) - lengths
     values = _letters()[data[where]] * _powers(size)[np.arange(len(where)) - np.repeat(first, lengths)]
     return mix(np.add.reduceat(values, first) + lengths.astype(np.uint64)), starts
+
+
+def text_words(texts: list[str | None], limit: int):
+    """Per slice of about ``limit`` bytes: the number of its first text, all word hashes, and the words in each text."""
+    data = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
+    for a, b in slices(list(map(len, data)), limit, len(data)):
+        words, starts = piece_hashes(b"\n".join(data[a:b]), SPACE)
+        yield a, words, np.diff(np.searchsorted(starts, np.cumsum([len(t) + 1 for t in data[a:b]])), prepend=0)

@@ -40,9 +40,9 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """How well a masked language model of all documents predicts each of them."""
+    """How well a masked language model, a network trained on all documents, predicts each of them."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
-    return masked_lm.score_texts(docs, masked_lm.fit_masked_model(docs))
+    return masked_lm.score_texts(docs, masked_lm.fit_masked_model(docs, pairs=False))
 
 
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

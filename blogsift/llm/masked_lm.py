@@ -1,12 +1,11 @@
 """Language-model scores: the pseudo-likelihood of a text under a masked, bidirectional word model.
 
-The model predicts every word from the two words before and the two after it.  A small network
-gives the probabilities of word classes, and corpus counts those of the words within a class.
-How often the word stood beside its two neighbours then raises or lowers its probability.  The
-counts of all words and pairs of all documents stay in a table, and the network knows more words
-the more the corpus has.  For training, every word of every document is masked once;
-each partition trains on its own documents, and the partitions' weights are averaged.
-The score of a text is the sum of the logarithms of all its words' conditional probabilities.
+A small network predicts every word from the two words before and the two after it: first the
+word's class, then the word among those of its class.  It starts from the frequencies of the words
+in the whole corpus and learns from every word of every document, masked once.  Each task trains
+on its own documents, and the tasks' weights are averaged.  The more different words the corpus
+has, the more of them the network knows; the others share a few entries by their hash.  The score
+of a text is the sum of the logarithms of all its words' conditional probabilities.
 """
 
 from __future__ import annotations
@@ -15,52 +14,44 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from blogsift.llm.batches import list_array, slices
-from blogsift.llm.hashing import SPACE, U, mix, piece_hashes
-from blogsift.session import materialise
+from blogsift.llm import pair_counts
+from blogsift.llm.batches import list_array, map_text
+from blogsift.llm.hashing import text_words
 
-WORDS = 8192  # least number of words with an id of their own
-CLASSES, WIDTH, HIDDEN = 64, 16, 32
+SIDE = 96  # least number of classes, and of words in each
+WIDTH, HIDDEN = 16, 32
 NEIGHBOURS = (-2, -1, 1, 2)
-SHAPES = {"embedding": (-1, WIDTH), "inner": (len(NEIGHBOURS) * WIDTH, HIDDEN), "inner_bias": (HIDDEN,), "outer": (HIDDEN, CLASSES), "outer_bias": (CLASSES,)}
-CHUNK = 4_000_000  # bytes handled at once
-BATCH, RATE = 512, 0.1
-SCORED = 2048  # words scored at once
-BUCKET = 500_000  # words of the corpus per bucket of counts
+CHUNK = 1_000_000  # bytes of text handled at once
+BATCH, LARGEST, RATE = 512, 16_384, 0.1  # words of a training step, from the first to the later ones
+TASK = 4_000_000  # words that a task trains on, about
+PIECE = 8192  # weights sent together
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Hashes of the frequent words in order, their ids, the class of every id, and the words in each class.
+    """The words that the network knows, by hash, and how frequent every entry is.
 
-    ``size`` ids are for words of their own, ``others`` are shared by the rest by hash, and ``edge``
-    is what lies beyond the ends of a text.
+    There are ``side`` classes of ``side`` entries each, in the order of frequency.  The last
+    ``others`` entries are shared by the words without one of their own, ``kinds`` of them each.
     """
 
     hashes: np.ndarray
     ids: np.ndarray
-    classes: np.ndarray
-    class_sizes: np.ndarray
-    size: int
+    totals: np.ndarray
+    kinds: np.ndarray
+    side: int
     others: int
-    total: int
 
     @property
     def edge(self) -> int:
-        return self.size + self.others
-
-    @property
-    def buckets(self) -> int:
-        return self.total // BUCKET + 1
+        """What stands for the places beyond the ends of a text."""
+        return self.side**2
 
     def lookup(self, words: np.ndarray) -> np.ndarray:
-        others = self.size + (words % np.uint64(self.others)).astype(np.int64)
+        others = self.edge - self.others + (words % np.uint64(self.others)).astype(np.int64)
         if not len(self.hashes):
             return others
         at = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
@@ -71,15 +62,7 @@ class Vocabulary:
 class MaskedModel:
     vocabulary: Vocabulary
     weights: dict[str, np.ndarray]
-    pairs: DataFrame
-
-
-def _words(texts: list[str | None]):
-    """Per slice of texts: the number of the first text, all word hashes, and the words in each text."""
-    data = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
-    for a, b in slices(list(map(len, data)), CHUNK, len(data)):
-        words, starts = piece_hashes(b"\n".join(data[a:b]), SPACE)
-        yield a, words, np.diff(np.searchsorted(starts, np.cumsum([len(t) + 1 for t in data[a:b]])), prepend=0)
+    pairs: tuple[DataFrame, int] | None  # counts of adjacent words, and the number of their buckets
 
 
 def count_words(docs: DataFrame, text: str) -> Vocabulary:
@@ -87,44 +70,46 @@ def count_words(docs: DataFrame, text: str) -> Vocabulary:
 
     def run(batches):
         for batch in batches:
-            hashes = np.concatenate([np.zeros(0, np.uint64), *(w for _, w, _ in _words(batch.column(0).to_pylist()))])
+            hashes = np.concatenate([np.zeros(0, np.uint64), *(w for _, w, _ in text_words(batch.column(0).to_pylist(), CHUNK))])
             found, n = np.unique(hashes, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["word", "n"])
 
     counts = docs.select(text).mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).persist()
-    size = max(WORDS, 1 << int(32 * counts.count() ** 0.5).bit_length())
-    others = size // 16
+    side = max(SIDE, int((8 * counts.count() ** 0.5) ** 0.5))
+    others = 1 << (side**2 // 16).bit_length() - 1
+    size = side**2 - others
     top = counts.orderBy(F.desc("n"), "word").limit(size).toArrow()
     bucket = F.pmod(F.col("word"), F.lit(others))  # as of the unsigned hash, the divisor being a power of two
     rest = counts.groupBy(bucket.alias("bucket")).agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).collect()
     counts.unpersist()
 
     own = top["word"].to_numpy().view(np.uint64)
-    totals, kinds = np.zeros(size + others), np.zeros(size + others)
-    totals[: len(own)], kinds[: len(own)] = top["n"].to_numpy(), 1
+    totals, kinds = np.zeros(side**2), np.zeros(side**2)
+    totals[: len(own)] = top["n"].to_numpy()
     for r in rest:
         totals[size + r["bucket"]] += r["n"]
         kinds[size + r["bucket"]] += r["kinds"]
-    np.subtract.at(totals, size + (own % np.uint64(others)).astype(np.int64), totals[: len(own)])
-    np.subtract.at(kinds, size + (own % np.uint64(others)).astype(np.int64), 1)
-
-    # Classes hold about equal sums of square roots of counts, the frequent words in small ones.
-    order = np.argsort(-totals, kind="stable")
-    mass = np.cumsum(np.sqrt(totals[order] + 1))
-    classes = np.empty(size + others, np.int64)
-    classes[order] = np.minimum(mass / mass[-1] * CLASSES, CLASSES - 1).astype(np.int64)
+    shared = size + (own % np.uint64(others)).astype(np.int64)
+    np.subtract.at(totals, shared, totals[: len(own)])
+    np.subtract.at(kinds, shared, 1)
     sort = np.argsort(own)
-    return Vocabulary(own[sort], sort, classes, np.bincount(classes, totals + kinds, CLASSES) + 1, size, others, int(totals.sum()))
-
+    return Vocabulary(own[sort], sort, totals, kinds, side, others)
 
-def _shapes(edge: int) -> dict[str, tuple[int, ...]]:
-    return SHAPES | {"embedding": (edge + 1, WIDTH)}
 
-
-def _start(edge: int) -> dict[str, np.ndarray]:
-    rng = np.random.default_rng(5)
-    scale = {"embedding": 0.1, "inner": 0.2, "outer": 0.2}
-    return {name: (rng.standard_normal(shape) * scale.get(name, 0)).astype(np.float32) for name, shape in _shapes(edge).items()}
+def _start(known: Vocabulary) -> dict[str, np.ndarray]:
+    """Weights that give every word its frequency in the corpus, whatever stands around it."""
+    rng, side = np.random.default_rng(5), known.side
+    draw = lambda *shape: (0.1 * rng.standard_normal(shape)).astype(np.float32)
+    logs = np.log(known.totals + 0.1).astype(np.float32).reshape(side, side)
+    return {
+        "embedding": draw(known.edge + 1, WIDTH),
+        "inner": 2 * draw(len(NEIGHBOURS) * WIDTH, HIDDEN),
+        "inner_bias": np.zeros(HIDDEN, np.float32),
+        "classes": draw(side, HIDDEN),
+        "class_bias": np.log(np.exp(logs).sum(axis=1)),
+        "words": draw(side, side, HIDDEN),
+        "word_bias": logs,
+    }
 
 
 def _padded(ids: np.ndarray, counts: np.ndarray, edge) -> tuple[np.ndarray, np.ndarray]:
@@ -135,193 +120,152 @@ def _padded(ids: np.ndarray, counts: np.ndarray, edge) -> tuple[np.ndarray, np.n
     return out, places
 
 
-def _forward(weights: dict[str, np.ndarray], ids: np.ndarray, places: np.ndarray):
-    """Context ids, their embeddings, the hidden layer, and the classes' unscaled log odds."""
+def _hidden(weights: dict[str, np.ndarray], ids: np.ndarray, places: np.ndarray):
+    """Context ids, their embeddings, and the hidden layer."""
     context = ids[places[:, None] + np.array(NEIGHBOURS)]
     seen = weights["embedding"][context].reshape(len(places), -1)
-    hidden = np.tanh(seen @ weights["inner"] + weights["inner_bias"])
-    return context, seen, hidden, hidden @ weights["outer"] + weights["outer_bias"]
+    return context, seen, np.tanh(seen @ weights["inner"] + weights["inner_bias"])
+
+
+def _softmax(odds: np.ndarray) -> np.ndarray:
+    """Probabilities from unscaled log odds, in place."""
+    odds -= odds.max(axis=1, keepdims=True)
+    np.exp(odds, out=odds)
+    odds /= odds.sum(axis=1, keepdims=True)
+    return odds
+
+
+def _by_class(classes: np.ndarray):
+    """Each class with its [start, stop) among sorted ``classes``."""
+    starts = np.flatnonzero(np.diff(classes, prepend=-1))
+    return zip(classes[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(classes)])
 
 
-def log_probabilities(weights: dict[str, np.ndarray], ids: np.ndarray, places: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Log probability of the target class at every place, given the words around it."""
+def log_probabilities(weights: dict[str, np.ndarray], ids: np.ndarray, places: np.ndarray, side: int) -> np.ndarray:
+    """Log probability of the entry at every place, given the words around it."""
     out = np.empty(len(places))
-    for k in range(0, len(places), SCORED):
-        part = slice(k, min(k + SCORED, len(places)))
-        odds = _forward(weights, ids, places[part])[3]
-        chosen = odds[np.arange(len(odds)), targets[part]]
-        out[part] = chosen - np.log(np.exp(np.minimum(odds, 80), out=odds).sum(axis=1))
+    for k in range(0, len(places), LARGEST):
+        part = places[k : k + LARGEST]
+        order = np.argsort(ids[part], kind="stable")
+        part = part[order]
+        targets, hidden = ids[part], _hidden(weights, ids, part)[2]
+        chance = _softmax(hidden @ weights["classes"].T + weights["class_bias"])[np.arange(len(part)), targets // side]
+        for c, a, b in _by_class(targets // side):
+            chance[a:b] *= _softmax(hidden[a:b] @ weights["words"][c].T + weights["word_bias"][c])[np.arange(b - a), targets[a:b] % side]
+        out[k + order] = np.log(np.maximum(chance, 1e-30))
     return out
 
 
-def _train(weights: dict[str, np.ndarray], past: dict[str, np.ndarray], ids: np.ndarray, places: np.ndarray, targets: np.ndarray) -> None:
+def _train(weights: dict[str, np.ndarray], past: dict[str, np.ndarray], ids: np.ndarray, places: np.ndarray, side: int) -> None:
     """One step of AdaGrad on a batch of masked words."""
-    context, seen, hidden, odds = _forward(weights, ids, places)
-    wrong = np.exp(odds - odds.max(axis=1, keepdims=True))
-    wrong /= wrong.sum(axis=1, keepdims=True)
-    wrong[np.arange(len(places)), targets] -= 1
-    back = (wrong @ weights["outer"].T) * (1 - hidden**2)
-    slopes = {"outer": hidden.T @ wrong, "outer_bias": wrong.sum(axis=0), "inner": seen.T @ back, "inner_bias": back.sum(axis=0)}
-    for name, slope in slopes.items():
-        past[name] += slope**2
-        weights[name] -= RATE * slope / np.sqrt(past[name])
-    order = np.argsort(context.astype(np.min_scalar_type(len(weights["embedding"]))), axis=None, kind="stable")  # short integers sort fastest
-    seen_ids = context.ravel()[order]
-    firsts = np.flatnonzero(np.diff(seen_ids, prepend=-1))
-    rows = seen_ids[firsts]
-    slope = np.add.reduceat((back @ weights["inner"].T).reshape(-1, WIDTH)[order], firsts, axis=0)
-    past["embedding"][rows] += slope**2
-    weights["embedding"][rows] -= RATE * slope / np.sqrt(past["embedding"][rows])
-
-
-def fit_masked_model(docs: DataFrame, text: str = "text") -> MaskedModel:
-    """Count the words of all documents, and train the network on every word of them."""
+
+    def change(name, where, slope):
+        past[name][where] += slope**2
+        weights[name][where] -= RATE * slope / np.sqrt(past[name][where])
+
+    places = places[np.argsort(ids[places].astype(np.uint16) if side < 256 else ids[places], kind="stable")]
+    targets = ids[places]
+    context, seen, hidden = _hidden(weights, ids, places)
+    wrong = _softmax(hidden @ weights["classes"].T + weights["class_bias"])
+    wrong[np.arange(len(places)), targets // side] -= 1
+    back = wrong @ weights["classes"]
+    change("classes", ..., wrong.T @ hidden)
+    change("class_bias", ..., wrong.sum(axis=0))
+    for c, a, b in _by_class(targets // side):
+        wrong = _softmax(hidden[a:b] @ weights["words"][c].T + weights["word_bias"][c])
+        wrong[np.arange(b - a), targets[a:b] % side] -= 1
+        back[a:b] += wrong @ weights["words"][c]
+        change("words", c, wrong.T @ hidden[a:b])
+        change("word_bias", c, wrong.sum(axis=0))
+    back *= 1 - hidden**2
+    slope = back @ weights["inner"].T
+    change("inner", ..., seen.T @ back)
+    change("inner_bias", ..., back.sum(axis=0))
+    order = np.argsort(context.astype(np.min_scalar_type(side**2)), axis=None, kind="stable")  # short integers sort fastest
+    found = context.ravel()[order]
+    firsts = np.flatnonzero(np.diff(found, prepend=-1))
+    change("embedding", found[firsts], np.add.reduceat(slope.reshape(-1, WIDTH)[order], firsts, axis=0))
+
+
+def train_on(known: Vocabulary, texts) -> tuple[dict[str, np.ndarray], int]:
+    """The weights after one pass over lists of texts, and the number of words learnt from.
+
+    Steps grow with the words seen so far: the first ones are small and change much, the later
+    ones cost less per word.
+    """
+    weights = _start(known)
+    past = {name: np.full(w.shape, 1e-2, np.float32) for name, w in weights.items()}
+    trained = 0
+    for part in texts:
+        for _, words, counts in text_words(part, CHUNK):
+            ids, places = _padded(known.lookup(words), counts, known.edge)
+            masked = np.random.default_rng(len(words)).permutation(places)
+            k = 0
+            while k < len(masked):
+                step = min(max(BATCH, trained // 16), LARGEST)
+                _train(weights, past, ids, masked[k : k + step], known.side)
+                k, trained = k + step, trained + len(masked[k : k + step])
+    return weights, trained
+
+
+def fit_masked_model(docs: DataFrame, text: str = "text", *, pairs: bool = True) -> MaskedModel:
+    """Count the words of all documents, and train the network on every word of them.
+
+    With ``pairs``, the counts of all adjacent words correct its probabilities.  That tells words
+    apart that are too rare to be learnt, and takes several times the size of the texts on disk.
+    """
     vocabulary = count_words(docs, text)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches):
-        known, weights = shared.value, _start(shared.value.edge)
-        past = {name: np.full(shape, 1e-2, np.float32) for name, shape in _shapes(known.edge).items()}
-        trained = 0
-        for batch in batches:
-            for _, words, counts in _words(batch.column(0).to_pylist()):
-                ids, places = _padded(known.lookup(words), counts, known.edge)
-                masked = np.random.default_rng(len(words)).permutation(places)
-                for k in range(0, len(masked), BATCH):
-                    part = masked[k : k + BATCH]
-                    _train(weights, past, ids, part, known.classes[ids[part]])
-                trained += len(masked)
+        weights, trained = train_on(shared.value, (batch.column(0).to_pylist() for batch in batches))
         if trained:
-            flat = np.concatenate([weights[name].ravel() for name in SHAPES]).astype(float)
-            yield pa.RecordBatch.from_arrays([pa.array([float(trained)]), pa.array([flat * trained], pa.list_(pa.float64()))], names=["n", "weights"])
-
-    parts = docs.select(text).mapInArrow(run, "n double, weights array<double>")
-    cells = parts.select("n", F.posexplode("weights").alias("place", "value")).groupBy("place").agg((F.sum("value") / F.sum("n")).alias("value"))
-    table = cells.toArrow()  # one row per weight of the network
-    weights = _start(vocabulary.edge)
-    if len(table):
-        flat = np.zeros(len(table), np.float32)
-        flat[table["place"].to_numpy()] = table["value"].to_numpy()
-        shapes = _shapes(vocabulary.edge)
-        cuts = np.cumsum([np.prod(s) for s in shapes.values()])[:-1]
-        weights = {name: part.reshape(shapes[name]) for name, part in zip(shapes, np.split(flat, cuts))}
-    return MaskedModel(vocabulary, weights, count_pairs(docs, text, vocabulary.buckets))
-
-
-def _pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return mix(left * U(0x9E3779B97F4A7C15) + right + U(1))
-
-
-def _neighbourhood(words: np.ndarray, counts: np.ndarray):
-    """Of every word: its key, those of the words before and after it, and those of the two pairs they make."""
-    padded, places = _padded(words, counts, U(0))
-    before, own, after = padded[places - 1], padded[places], padded[places + 1]
-    return own, before, after, _pair(before, own), _pair(own, after)
-
-
-def _dealt(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The order that sorts keys by bucket, the buckets that have any, and where each begins and ends."""
-    bucket = (keys % U(buckets)).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
-    found, sizes = np.unique(bucket, return_counts=True)
-    return order, found, np.concatenate([[0], np.cumsum(sizes)])
-
-
-def _flat(column) -> np.ndarray:
-    return column.combine_chunks().flatten().to_numpy() if len(column) else np.zeros(0, np.int64)
-
-
-def count_pairs(docs: DataFrame, text: str, buckets: int) -> DataFrame:
-    """How often every word and every pair of adjacent words occurs: (bucket, keys, counts), a row per bucket of keys.
-
-    The ends of a text count as a word with key 0.
-    """
-
-    def tally(batches):
-        for batch in batches:
-            for _, words, counts in _words(batch.column(0).to_pylist()):
-                own, _, after, left, right = _neighbourhood(words, counts)
-                keys, n = np.unique(np.concatenate([own, left, right[after == 0], np.zeros((counts > 0).sum(), np.uint64)]), return_counts=True)
-                order, found, cuts = _dealt(keys, buckets)
-                yield pa.RecordBatch.from_arrays([pa.array(found), list_array(keys[order].view(np.int64), cuts), list_array(n[order], cuts)], names=names)
-
-    def merge(table):
-        keys, which = np.unique(_flat(table["keys"]), return_inverse=True)
-        n = np.bincount(which, _flat(table["counts"]), len(keys)).astype(np.int64)
-        ends = np.array([0, len(keys)])
-        return pa.table([table["bucket"].slice(0, 1), list_array(keys, ends), list_array(n, ends)], names=names)
-
-    names = ["bucket", "keys", "counts"]
-    schema = "bucket long, keys array<long>, counts array<long>"
-    return materialise(docs.select(text).mapInArrow(tally, schema).groupBy("bucket").applyInArrow(merge, schema), "pairs")
-
-
-def beside(base: np.ndarray, pairs: np.ndarray, seen: np.ndarray) -> np.ndarray:
-    """Probability of words with probability ``base``, given a neighbour seen ``seen`` times, ``pairs`` of them beside the word.
-
-    The number of different words beside a word grows with about the root of its count, and with
-    it the weight of ``base``.
-    """
-    weight = 1 + 4 * np.sqrt(seen)
-    return (pairs + weight * base) / (seen + weight)
+            flat = np.concatenate([w.ravel() for w in weights.values()]) * np.float32(trained)
+            cuts = np.minimum(np.arange(0, len(flat) + PIECE, PIECE), len(flat))
+            n = len(cuts) - 1
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(n)), pa.array(np.full(n, float(trained))), list_array(flat, cuts)], names=names)
+
+    def add(table):
+        total = table["weights"].combine_chunks().flatten().to_numpy().reshape(len(table), -1).sum(axis=0, dtype=np.float64)
+        mean = (total / table["n"].to_numpy().sum()).astype(np.float32)
+        return pa.table([table["piece"].slice(0, 1), pa.array([1.0]), list_array(mean, np.array([0, len(mean)]))], names=names)
+
+    names, schema = ["piece", "n", "weights"], "piece long, n double, weights array<float>"
+    rows = docs.select(text)
+    tasks = 1 + int(vocabulary.totals.sum()) // TASK
+    parts = rows.coalesce(tasks).mapInArrow(run, schema).groupBy("piece").applyInArrow(add, schema).toArrow()
+    weights = _start(vocabulary)
+    if len(parts):
+        flat = parts.sort_by("piece")["weights"].combine_chunks().flatten().to_numpy()
+        cuts = np.cumsum([w.size for w in weights.values()])[:-1]
+        weights = {name: part.reshape(w.shape) for (name, w), part in zip(weights.items(), np.split(flat, cuts))}
+    return MaskedModel(vocabulary, weights, pair_counts.count_pairs(docs, text, int(vocabulary.totals.sum())) if pairs else None)
 
 
 def score_texts(docs: DataFrame, model: MaskedModel, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """``keep``, ``n_words``, ``log_likelihood`` (the sum over all words) and ``per_word`` (its mean) for every row.
 
-    Null, empty and blank texts have no words, a sum of 0 and a null mean.  One occurrence of every
-    word and pair, the text's own, is not taken as evidence for it.  Blocks of texts ask the table
-    of counts for their words and pairs, each once per block.
+    Null, empty and blank texts have no words, a sum of 0 and a null mean.  Words that share an
+    entry of the vocabulary share its probability in equal parts.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.vocabulary, model.weights))
-    buckets = model.vocabulary.buckets
-    fields = docs.select(*keep).schema.fields
-    block_schema = T.StructType([*[T.StructField(f"_{i}", f.dataType) for i, f in enumerate(fields)], T.StructField("text", T.StringType()), T.StructField("block", T.LongType())])
 
-    def number(batches):
-        block = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            sizes = [len(t or "") for t in batch.column(len(keep)).to_pylist()]
-            for a, b in slices(sizes, CHUNK, len(sizes)):
-                yield pa.RecordBatch.from_arrays([*batch.slice(a, b - a).columns, pa.array([block] * (b - a), pa.int64())], names=block_schema.names)
-                block += 1
-
-    def read(texts):
-        parts = list(_words(texts))
-        words = np.concatenate([np.zeros(0, np.uint64), *(w for _, w, _ in parts)])
-        counts = np.concatenate([np.zeros(0, np.int64), *(n for _, _, n in parts)])
-        around = _neighbourhood(words, counts)
-        return words, counts, around, np.unique(np.concatenate([np.zeros(1, np.uint64), around[0], *around[3:]]))
-
-    def ask(table):
-        keys = read(table["text"].to_pylist())[3]
-        order, found, cuts = _dealt(keys, buckets)
-        return pa.table([pa.array([table["block"][0].as_py()] * len(found), pa.int64()), pa.array(found), list_array(keys[order].view(np.int64), cuts)], names=["block", "bucket", "keys"])
-
-    def answer(asked, known):
-        keys, n = _flat(known["keys"]), _flat(known["counts"])
-        wanted = _flat(asked["keys"])
-        at = np.minimum(np.searchsorted(keys, wanted), max(0, len(keys) - 1))
-        found = np.where(keys[at] == wanted, n[at], 0) if len(keys) else np.zeros(len(wanted), np.int64)
-        cuts = np.concatenate([[0], np.cumsum(pc.list_value_length(asked["keys"]).to_numpy(), dtype=np.int64)])
-        return pa.table([asked["block"], asked["bucket"], list_array(found, cuts)], names=["block", "bucket", "counts"])
-
-    def score(table, answers):
+    def predict(words, counts):
         known, weights = shared.value
-        words, counts, (own, before, after, left, right), keys = read(table["text"].to_pylist())
-        n = np.zeros(len(keys), np.int64)
-        n[_dealt(keys, buckets)[0]] = _flat(answers.sort_by("bucket")["counts"])
-        others = lambda k: np.maximum(n[np.searchsorted(keys, k)] - 1, 0)
         ids, places = _padded(known.lookup(words), counts, known.edge)
-        classes = known.classes[ids[places]]
-        base = np.exp(log_probabilities(weights, ids, places, classes)) * (others(own) + 1) / known.class_sizes[classes]
-        logs = np.log((beside(base, others(left), others(before)) + beside(base, others(right), others(after))) / 2)
+        own = ids[places]
+        alike = own >= known.edge - known.others
+        return log_probabilities(weights, ids, places, known.side) - np.where(alike, np.log(known.kinds[own] + 1), 0)
+
+    def summary(logs, counts):
         sums = np.bincount(np.repeat(np.arange(len(counts)), counts), logs, len(counts))
-        means = [s / k if k else None for s, k in zip(sums.tolist(), counts.tolist())]
-        return pa.table([*table.columns[: len(keep)], pa.array(counts, pa.int64()), pa.array(sums, pa.float64()), pa.array(means, pa.float64())], names=out.names)
-
-    blocks = materialise(docs.select(*keep, F.col(text).alias("_text")).mapInArrow(number, block_schema), "blocks")
-    asked = blocks.select("text", "block").groupBy("block").applyInArrow(ask, "block long, bucket long, keys array<long>")
-    answers = asked.groupBy("bucket").cogroup(model.pairs.groupBy("bucket")).applyInArrow(answer, "block long, bucket long, counts array<long>")
-    out = T.StructType([*fields, *T.StructType.fromDDL("n_words bigint, log_likelihood double, per_word double").fields])
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, out)
+        return {"n_words": counts.astype(np.int64), "log_likelihood": sums, "per_word": [s / n if n else None for s, n in zip(sums.tolist(), counts.tolist())]}
+
+    def score(texts):
+        parts = [(predict(words, counts), counts) for _, words, counts in text_words(texts, CHUNK)]
+        return summary(*map(np.concatenate, zip((np.zeros(0), np.zeros(0, np.int64)), *parts)))
+
+    columns = "n_words bigint, log_likelihood double, per_word double"
+    if model.pairs is None:
+        return map_text(docs, text, list(keep), columns, score)
+    return pair_counts.score_with_pairs(docs, *model.pairs, text, keep, columns, predict, summary)

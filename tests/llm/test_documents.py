@@ -115,6 +115,16 @@ def test_neighbours_help_to_predict_words(spark):
     assert got[5]["per_word"] < got[1]["per_word"]
 
 
+def test_the_trained_network_makes_the_score(spark):
+    rng = random.Random(15)
+    texts = [" ".join(f"{a}1 {a}2 {a}3" for a in rng.choices("pqrstuvw", k=60)) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    trained = masked_lm.fit_masked_model(docs, pairs=False)
+    untrained = masked_lm.MaskedModel(trained.vocabulary, masked_lm._start(trained.vocabulary), None)
+    scores = [masked_lm.score_texts(docs, m).agg(F.avg("per_word")).first()[0] for m in (trained, untrained)]
+    assert scores[0] > scores[1] + 1 and scores[1] == pytest.approx(-np.log(24), abs=0.3)  # 24 words, equally frequent
+
+
 def test_every_place_of_short_texts_is_learnt(spark):
     rng = random.Random(5)
     texts = [" ".join(f"{a}{k}" for k in range(16)) for a in rng.choices("pqrstuvw", k=2000)]
