@@ -100,7 +100,7 @@ def _start(known: Vocabulary) -> dict[str, np.ndarray]:
     """Weights that give every word its frequency in the corpus, whatever stands around it."""
     rng, side = np.random.default_rng(5), known.side
     draw = lambda *shape: (0.1 * rng.standard_normal(shape)).astype(np.float32)
-    logs = np.log(known.totals + 0.1).astype(np.float32).reshape(side, side)
+    logs = np.log((known.totals + 0.1) / (known.totals + 0.1).sum()).astype(np.float32).reshape(side, side)
     return {
         "embedding": draw(known.edge + 1, WIDTH),
         "inner": 2 * draw(len(NEIGHBOURS) * WIDTH, HIDDEN),
@@ -129,12 +129,17 @@ def _hidden(weights: dict[str, np.ndarray], ids: np.ndarray, places: np.ndarray)
 
 def _softmax(odds: np.ndarray) -> np.ndarray:
     """Probabilities from unscaled log odds, in place."""
-    odds -= odds.max(axis=1, keepdims=True)
-    np.exp(odds, out=odds)
+    np.exp(np.minimum(odds, 80, out=odds), out=odds)
     odds /= odds.sum(axis=1, keepdims=True)
     return odds
 
 
+def _chosen(odds: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Log probability of one target per row of unscaled log odds."""
+    own = np.minimum(odds[np.arange(len(odds)), targets], 80)
+    return own - np.log(np.exp(np.minimum(odds, 80, out=odds), out=odds).sum(axis=1))
+
+
 def _by_class(classes: np.ndarray):
     """Each class with its [start, stop) among sorted ``classes``."""
     starts = np.flatnonzero(np.diff(classes, prepend=-1))
@@ -146,13 +151,14 @@ def log_probabilities(weights: dict[str, np.ndarray], ids: np.ndarray, places: n
     out = np.empty(len(places))
     for k in range(0, len(places), LARGEST):
         part = places[k : k + LARGEST]
-        order = np.argsort(ids[part], kind="stable")
+        order = np.argsort(ids[part].astype(np.min_scalar_type(side**2)), kind="stable")
         part = part[order]
         targets, hidden = ids[part], _hidden(weights, ids, part)[2]
-        chance = _softmax(hidden @ weights["classes"].T + weights["class_bias"])[np.arange(len(part)), targets // side]
-        for c, a, b in _by_class(targets // side):
-            chance[a:b] *= _softmax(hidden[a:b] @ weights["words"][c].T + weights["word_bias"][c])[np.arange(b - a), targets[a:b] % side]
-        out[k + order] = np.log(np.maximum(chance, 1e-30))
+        classes, within = np.divmod(targets, side)
+        logs = np.concatenate([_chosen(hidden[a : a + 1024] @ weights["classes"].T + weights["class_bias"], classes[a : a + 1024]) for a in range(0, len(part), 1024)])
+        for c, a, b in _by_class(classes):
+            logs[a:b] += _chosen(hidden[a:b] @ weights["words"][c].T + weights["word_bias"][c], within[a:b])
+        out[k + order] = logs
     return out
 
 
