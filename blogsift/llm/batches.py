@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +27,13 @@ def slices(sizes, limit: int, rows: int) -> Iterator[tuple[int, int]]:
         yield start, len(sizes)
 
 
+def pieces(batches, column: int, limit: int = PIECE) -> Iterator[pa.RecordBatch]:
+    """The batches, cut into ones with about ``limit`` bytes of text in a column."""
+    for batch in batches:
+        for a, b in slices(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist(), limit, max(1, batch.num_rows)):
+            yield batch.slice(a, b - a)
+
+
 def map_text(rows: DataFrame, text: str, keep: list[str], columns: str, compute: Callable) -> DataFrame:
     """``keep`` plus the columns that ``compute(list of texts)`` returns as a dict of equally long arrays.
 

@@ -6,7 +6,7 @@ of their minima estimate the similarity, and pairs that may reach the threshold
 the full sets.  Confirmed links join classes into components.
 
 A pair at the similarity of 0.8 shares no band once in three million cases.  The estimate has to lie
-five standard deviations below the threshold to rule a pair out, and small sets skip it.
+five standard deviations below the threshold to rule a pair out.
 """
 
 from __future__ import annotations
@@ -19,14 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blogsift.llm.batches import list_array, slices
+from blogsift.llm.batches import list_array, pieces, slices
 from blogsift.llm.hashing import SPACE, U, mix, piece_hashes
 from blogsift.operators.graph import connected_components as components
 from blogsift.session import materialise
 
 BANDS, ROWS = 38, 5
 MINIMA = 192  # of which the bands use the first 190
-SMALL = 64  # shingles of a set that is compared without an estimate
 BITS = 2  # kept of each minimum, in one plane of 64-bit words each
 CHUNK = 500_000  # bytes of text hashed at once
 MEMBERS = 256  # documents of a component compared with as many others in one task
@@ -73,7 +72,7 @@ def signatures(docs: DataFrame, id_col: str, text: str, size: int) -> DataFrame:
         rng = np.random.default_rng(3)
         factors = rng.integers(1, 2**63, MINIMA, dtype=np.uint64) * U(2) + U(1)
         mixers = rng.integers(1, 2**63, MINIMA, dtype=np.uint64) | U(1)
-        for batch in batches:
+        for batch in pieces(batches, 1):
             sets = shingle_sets(batch.column(1).to_pylist(), size)
             least = np.array([_minima(s, factors) for s in sets]).reshape(len(sets), MINIMA)
             bands = mix((least * mixers)[:, : BANDS * ROWS].reshape(len(sets), BANDS, ROWS).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
@@ -95,11 +94,6 @@ def estimate(a: str, b: str) -> F.Column:
     return (1 - differ / F.lit(float(MINIMA)) - chance) / (1 - chance)
 
 
-def may_be_near(a: str, b: str, floor: float) -> F.Column:
-    """Whether two signatures (structs of bits and n_shingles) leave the threshold within reach."""
-    return (F.least(f"{a}.n_shingles", f"{b}.n_shingles") < SMALL) | (estimate(f"{a}.bits", f"{b}.bits") >= floor)
-
-
 def _any(planes):
     out = planes[0]
     for p in planes[1:]:
@@ -118,11 +112,12 @@ def full_sets(ids: DataFrame, docs: DataFrame, id_col: str, text: str, size: int
     """(id, shingles) of the documents named in ``ids``, written once."""
 
     def run(batches):
-        for batch in batches:
+        for batch in pieces(batches, 1):
             sets = shingle_sets(batch.column(1).to_pylist(), size)
             offsets = np.concatenate([[0], np.cumsum(list(map(len, sets)), dtype=np.int64)])
             yield pa.RecordBatch.from_arrays([batch.column(0), list_array(np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64), offsets)], names=["id", "shingles"])
 
+    ids = materialise(ids, "ids")  # so that Spark knows their size before it decides to shuffle the texts
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text")).join(ids, "id", "left_semi")
     return materialise(texts.mapInArrow(run, "id long, shingles array<long>").dropDuplicates(["id"]), "shingles")
 
@@ -149,7 +144,7 @@ def loose_ends(members: DataFrame, bits: DataFrame, joined: DataFrame, floor: fl
     apart = materialise(placed.where("component <> main").join(bits, "id"), "apart")
     left = apart.select("band", F.col("id").alias("a"), F.col("component").alias("of_a"), F.col("signature").alias("one"))
     right = apart.select("band", F.col("component").alias("of_b"), F.col("signature").alias("other"))
-    met = left.join(right.withColumnRenamed("band", "band_b"), (F.col("band") == F.col("band_b")) & (F.col("of_b") < F.col("of_a")) & may_be_near("one", "other", floor))
+    met = left.join(right.withColumnRenamed("band", "band_b"), (F.col("band") == F.col("band_b")) & (F.col("of_b") < F.col("of_a")) & (estimate("one", "other") >= floor))
     # A hub alone in its component has met all members of the bucket.
     return apart.where("grown").select("id", F.col("main").alias("component")).union(met.select("a", "of_b")).distinct()
 
@@ -211,11 +206,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     shared = entries.groupBy("band").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1")
     members = materialise(entries.join(shared, "band"), "buckets")
     floor = _floor(percent)
-    bits = heads.select("id", F.struct("bits", "n_shingles").alias("signature"))
+    bits = heads.select("id", F.col("bits").alias("signature"))
 
     def candidates(pairs: DataFrame) -> DataFrame:
         with_bits = pairs.join(bits.select(F.col("id").alias("a"), F.col("signature").alias("one")), "a").join(bits.select(F.col("id").alias("b"), F.col("signature").alias("other")), "b")
-        return materialise(with_bits.where(may_be_near("one", "other", floor)).select("a", "b"), "candidates")
+        return materialise(with_bits.where((estimate("one", "other") >= floor)).select("a", "b"), "candidates")
 
     # Every member against its bucket's smallest id: this alone joins most groups of near copies.
     stars = candidates(members.where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct())
