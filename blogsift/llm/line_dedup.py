@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blogsift.llm.batches import slices
+from blogsift.llm.batches import pieces, slices
 from blogsift.llm.hashing import NEWLINE, SPACE, U, mix, piece_hashes
 from blogsift.session import materialise
 
@@ -85,7 +85,7 @@ def remove_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text: str = "t
     """
 
     def find(batches):
-        for batch in batches:
+        for batch in pieces(batches, 2):
             w = windows(batch.column(2).to_pylist(), min_words)
             rows = pa.array(w["row"])
             yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(1).take(rows), *(pa.array(w[c]) for c in names[2:])], names=names)

@@ -159,7 +159,9 @@ def encode_texts(docs: DataFrame, model: bytes, text: str = "text", keep: tuple[
                     columns = [c.slice(a, b - a) for c in batch.columns[: len(keep)]]
                     yield pa.RecordBatch.from_arrays([*columns, list_array(ids, offsets), pa.array(np.diff(offsets)), pa.array(same)], names=[*keep, "tokens", "n_tokens", "restored"])
         finally:
-            own.forget()  # the worker may live on for other tasks, which need the memory
+            del own
+            codec.cache_clear()  # the worker may live on for other tasks, which need the memory
+            pa.default_memory_pool().release_unused()
 
     rows = docs.select(*keep, F.col(text).alias("_text"))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
