@@ -5,7 +5,8 @@ Class representatives that agree on all minima of a band become candidates; the
 of their minima estimate the similarity, and pairs that may reach the threshold are confirmed on
 the full sets.  Confirmed links join classes into components.
 
-A pair at the similarity of 0.8 shares no band once in three million cases.  The estimate has to lie
+Bands are as long as the
+threshold allows, so that fewer than one in a million pairs at it share none.  The estimate has to lie
 five standard deviations below the threshold to rule a pair out.
 """
 
@@ -24,8 +25,8 @@ from blogsift.llm.hashing import SPACE, U, mix, piece_hashes
 from blogsift.operators.graph import connected_components as components
 from blogsift.session import materialise
 
-BANDS, ROWS = 38, 5
-MINIMA = 192  # of which the bands use the first 190
+MINIMA = 192
+MISSED = 1e-6  # of the pairs at the threshold, at most, share no band
 BITS = 2  # kept of each minimum, in one plane of 64-bit words each
 CHUNK = 500_000  # bytes of text hashed at once
 MEMBERS = 256  # documents of a component compared with as many others in one task
@@ -65,9 +66,18 @@ def _minima(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return least
 
 
-def signatures(docs: DataFrame, id_col: str, text: str, size: int) -> DataFrame:
+def band_rows(percent: int) -> int:
+    """The most minima in a band with which a pair at the threshold still shares one: long bands pair fewer others."""
+    fits = [rows for rows in range(1, 17) if (1 - (percent / 100) ** rows) ** (MINIMA // rows) < MISSED]
+    return max(fits, default=1)
+
+
+def signatures(docs: DataFrame, id_col: str, text: str, size: int, percent: int) -> DataFrame:
     """Per row: id, n_shingles, two keys of the whole set, the band keys and the packed low bits."""
 
+    rows = band_rows(percent)
+    count = MINIMA // rows
+
     def run(batches):
         rng = np.random.default_rng(3)
         factors = rng.integers(1, 2**63, MINIMA, dtype=np.uint64) * U(2) + U(1)
@@ -75,7 +85,7 @@ def signatures(docs: DataFrame, id_col: str, text: str, size: int) -> DataFrame:
         for batch in pieces(batches, 1):
             sets = shingle_sets(batch.column(1).to_pylist(), size)
             least = np.array([_minima(s, factors) for s in sets]).reshape(len(sets), MINIMA)
-            bands = mix((least * mixers)[:, : BANDS * ROWS].reshape(len(sets), BANDS, ROWS).sum(axis=2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
+            bands = mix((least * mixers)[:, : count * rows].reshape(len(sets), count, rows).sum(axis=2, dtype=np.uint64) + np.arange(count, dtype=np.uint64))
             mixed = mix(least)  # the low bits of a product depend on the low bits of its factors alone
             planes = [np.packbits((mixed >> U(b) & U(1)).astype(np.uint8), axis=1).view(np.int64) for b in range(BITS)]
             keys = [np.array([f(s) for s in sets], np.uint64).view(np.int64) for f in (lambda s: s.sum(dtype=np.uint64), lambda s: mix(s).sum(dtype=np.uint64))]
@@ -196,7 +206,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     blank texts) are linked with nothing.  Ids must be unique for rows to stay apart: rows that
     repeat an id share one component.
     """
-    signed = materialise(signatures(docs, id_col, text, words), "signatures")
+    signed = materialise(signatures(docs, id_col, text, words, percent), "signatures")
     filled = signed.where("n_shingles > 0")
     keys = ["n_shingles", "key1", "key2"]
     classes = materialise(filled.groupBy(*keys).agg(F.min("id").alias("class_id")), "classes")
