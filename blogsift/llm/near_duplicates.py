@@ -5,9 +5,8 @@ Class representatives that agree on all minima of a band become candidates; the
 of their minima estimate the similarity, and pairs that may reach the threshold are confirmed on
 the full sets.  Confirmed links join classes into components.
 
-Bands are as long as the
-threshold allows, so that fewer than one in a million pairs at it share none.  The estimate has to lie
-five standard deviations below the threshold to rule a pair out.
+Bands are as long as the threshold allows: of the pairs at it, fewer than one in a million share
+none.  The estimate has to lie five standard deviations below the threshold to rule a pair out.
 """
 
 from __future__ import annotations
