@@ -27,9 +27,20 @@ def slices(sizes, limit: int, rows: int) -> Iterator[tuple[int, int]]:
         yield start, len(sizes)
 
 
+def released(batches) -> Iterator[pa.RecordBatch]:
+    """The batches; whenever one is done with, memory that Arrow no longer uses goes back to the system.
+
+    Arrow would otherwise keep it, about 100 MB in every Python worker for as long as that lives.
+    """
+    for batch in batches:
+        yield batch
+        del batch
+        pa.default_memory_pool().release_unused()
+
+
 def pieces(batches, column: int, limit: int = PIECE) -> Iterator[pa.RecordBatch]:
     """The batches, cut into ones with about ``limit`` bytes of text in a column."""
-    for batch in batches:
+    for batch in released(batches):
         for a, b in slices(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist(), limit, max(1, batch.num_rows)):
             yield batch.slice(a, b - a)
 
@@ -44,7 +55,7 @@ def map_text(rows: DataFrame, text: str, keep: list[str], columns: str, compute:
     schema = T.StructType([*(rows.select(*keep).schema.fields), *added.fields])
 
     def run(batches):
-        for batch in batches:
+        for batch in released(batches):
             out = compute(batch.column(place).to_pylist())
             arrays = [pa.array(out[f.name], type=arrow_type(f.dataType)) for f in added.fields]
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], *arrays], names=schema.names)
@@ -62,6 +73,7 @@ def text_column(text: str, columns: str, compute: Callable) -> Column:
     def run(texts: pd.Series) -> pd.DataFrame:
         values = texts.tolist()
         parts = [pd.DataFrame(compute(values[a:b])) for a, b in slices([len(t or "") for t in values], PIECE, len(values))]
+        pa.default_memory_pool().release_unused()
         return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=T.StructType.fromDDL(columns).names)
 
     return F.pandas_udf(run, columns)(F.col(text))
