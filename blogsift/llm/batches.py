@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PIECE = 4_000_000  # characters handled at once
+BATCH = 8 << 20  # bytes that Spark puts into one Arrow batch
 
 
 def slices(sizes, limit: int, rows: int) -> Iterator[tuple[int, int]]:
@@ -27,6 +28,19 @@ def slices(sizes, limit: int, rows: int) -> Iterator[tuple[int, int]]:
         yield start, len(sizes)
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """``rows``, after their session was told to send Python at most ``BATCH`` bytes in a batch.
+
+    By default a batch of long texts reaches 64 MB, which the JVM and the Python worker of every
+    task hold at once.  The setting stays, as Spark reads it when the result is computed; one that
+    the session already has is left alone.
+    """
+    conf, name = rows.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    if conf.get(name, None) is None:
+        conf.set(name, BATCH)
+    return rows
+
+
 def released(batches) -> Iterator[pa.RecordBatch]:
     """The batches; whenever one is done with, memory that Arrow no longer uses goes back to the system.
 
@@ -61,7 +75,7 @@ def map_text(rows: DataFrame, text: str, keep: list[str], columns: str, compute:
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], *arrays], names=schema.names)
 
     place = keep.index(text) if text in keep else len(keep)
-    return rows.select(*keep, *[] if text in keep else [F.col(text).alias("_text")]).mapInArrow(run, schema)
+    return in_small_batches(rows).select(*keep, *[] if text in keep else [F.col(text).alias("_text")]).mapInArrow(run, schema)
 
 
 def text_column(text: str, columns: str, compute: Callable) -> Column:

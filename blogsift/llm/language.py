@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blogsift.llm.batches import bounded_sample, map_text, slices, text_column
+from blogsift.llm.batches import bounded_sample, in_small_batches, map_text, slices, text_column
 
 SYMBOLS = 128  # word boundary, a to z, and 101 classes for the letters of other scripts
 UNDETERMINED = "und"
@@ -99,7 +99,7 @@ def fit_languages(labelled: DataFrame, text: str = "text", label: str = "lang",
     Every text counts alike, however long it is.  Rows without label are passed over; a table
     without any gives profiles that answer ``und``.
     """
-    sample = bounded_sample(labelled, label, key, per_language).select(F.col(label).alias("label"), F.col(text).alias("text"))
+    sample = bounded_sample(in_small_batches(labelled), label, key, per_language).select(F.col(label).alias("label"), F.col(text).alias("text"))
 
     def sums(batches):
         total: dict[str, np.ndarray] = {}
@@ -136,7 +136,7 @@ def language_of(docs: DataFrame, profiles: LanguageProfiles, text: str = "text")
 
 def predictor(docs: DataFrame, profiles: LanguageProfiles):
     """The function from texts to languages and cosines that the workers run."""
-    shared = docs.sparkSession.sparkContext.broadcast(profiles)
+    shared = in_small_batches(docs).sparkSession.sparkContext.broadcast(profiles)
 
     def predict(texts):
         p = shared.value

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blogsift.llm.batches import pieces, slices
+from blogsift.llm.batches import in_small_batches, pieces, slices
 from blogsift.llm.hashing import NEWLINE, SPACE, U, mix, piece_hashes
 from blogsift.session import materialise
 
@@ -93,7 +93,7 @@ def remove_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text: str = "t
     names = ["id", "version", "start", "stop", "mark", "place", "content"]
     kind = docs.schema[id_col].dataType.simpleString()
     version = F.xxhash64(F.col(text))  # keeps texts apart that share an id
-    source = docs.where(F.col(id_col).isNotNull() & F.col(text).isNotNull()).select(F.col(id_col).alias("id"), version.alias("version"), F.col(text).alias("text"))
+    source = in_small_batches(docs).where(F.col(id_col).isNotNull() & F.col(text).isNotNull()).select(F.col(id_col).alias("id"), version.alias("version"), F.col(text).alias("text"))
     table = materialise(source.mapInArrow(find, f"id {kind}, version long, start long, stop long, mark long, place long, content long"), "windows")
 
     where = F.struct("id", "version", "place")

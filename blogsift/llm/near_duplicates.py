@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blogsift.llm.batches import list_array, pieces, slices
+from blogsift.llm.batches import in_small_batches, list_array, pieces, slices
 from blogsift.llm.hashing import SPACE, U, mix, piece_hashes
 from blogsift.operators.graph import connected_components as components
 from blogsift.session import materialise
@@ -205,7 +205,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     blank texts) are linked with nothing.  Ids must be unique for rows to stay apart: rows that
     repeat an id share one component.
     """
-    signed = materialise(signatures(docs, id_col, text, words, percent), "signatures")
+    signed = materialise(signatures(in_small_batches(docs), id_col, text, words, percent), "signatures")
     filled = signed.where("n_shingles > 0")
     keys = ["n_shingles", "key1", "key2"]
     classes = materialise(filled.groupBy(*keys).agg(F.min("id").alias("class_id")), "classes")

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blogsift.llm.batches import list_array, slices
+from blogsift.llm.batches import in_small_batches, list_array, slices
 
 MARK = "▁"  # stands for a space
 CHUNK = 1_000_000  # bytes of text encoded at once
@@ -163,7 +163,7 @@ def encode_texts(docs: DataFrame, model: bytes, text: str = "text", keep: tuple[
             codec.cache_clear()  # the worker may live on for other tasks, which need the memory
             pa.default_memory_pool().release_unused()
 
-    rows = docs.select(*keep, F.col(text).alias("_text"))
+    rows = in_small_batches(docs).select(*keep, F.col(text).alias("_text"))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
     return rows.mapInArrow(run, f"{schema}, tokens array<int>, n_tokens long, restored boolean")
 
