@@ -5,11 +5,13 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from blogsift.llm import language, line_dedup, masked_lm, mixing, multiset_hash, near_duplicates, quality
+from blogsift.llm.batches import BATCH, in_small_batches
 
 DOCS = "doc_id long, text string"
 
@@ -288,3 +290,19 @@ def test_near_copies_without_or_with_repeated_ids(spark):
 def test_documents_without_any_language_stay(spark):
     docs = spark.createDataFrame([(1, "some text", None), (2, "12 !", None), (3, None, None), (4, "é", None)], DOCS + ", lang string")
     assert {r["doc_id"] for r in corpus_pipeline.keep_language(spark, docs, "").collect()} == {1, 4}
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name, None)
+    texts = spark.range(0, 300, 1, 1).select("id", F.expr("repeat('word ', 20000)").alias("text"))
+    sizes = lambda batches: (pa.RecordBatch.from_arrays([pa.array([b.nbytes])], names=["size"]) for b in batches)
+    try:
+        spark.conf.unset(name)
+        found = [r["size"] for r in in_small_batches(texts).mapInArrow(sizes, "size long").collect()]
+        assert sum(found) >= 30_000_000 and max(found) <= 2 * BATCH
+        spark.conf.set(name, "4m")  # the user's own setting stays
+        in_small_batches(texts)
+        assert spark.conf.get(name) == "4m"
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
