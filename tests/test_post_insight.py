@@ -99,6 +99,16 @@ def test_search_equals_a_plain_ranking(spark, data_root):
     assert sum(got[k][0] == want[k][0] for k in want) >= 0.99 * len(want)  # scores that differ in the last digit may swap
 
 
+def test_search_in_many_blocks_equals_search_in_one(spark, monkeypatch):
+    tokens = spark.createDataFrame([(f"u{k:02}", f"w{k * j % 7}", "NNG", j) for k in range(40) for j in range(1, 6)], TOKENS)
+    queries = spark.createDataFrame([(k, f"w{k % 7} w{k % 5} w1") for k in range(30)], "probe_id long, text string")
+    index = search.build_index(tokens)
+    whole = sorted(map(tuple, search.search(index, queries, "probe_id", "text", 4).collect()))
+    monkeypatch.setattr(search, "POSTINGS", 20)
+    monkeypatch.setattr(search, "QUERIES", 7)
+    assert len(whole) == 120 and sorted(map(tuple, search.search(index, queries, "probe_id", "text", 4).collect())) == whole
+
+
 def test_search_in_composed_and_decomposed_text(spark):
     tokens = spark.createDataFrame([("p", unicodedata.normalize("NFD", "Café"), "NNG", 0), ("q", "x", "NNG", 0)], TOKENS)
     queries = spark.createDataFrame([(1, "CAFÉ!"), (2, None), (3, "")], "probe_id long, text string")
