@@ -137,10 +137,20 @@ def mix(docs: DataFrame, mixture: Mixture, id_col: str = "doc_id", source: str =
 
 
 def mixture_report(docs: DataFrame, mixture: Mixture, id_col: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """Per document: id, size in words, its source's size and target, and the words that the mix takes of it.
+    """Per document: id, size in words, its source's size and target, and the words of it in the mix.
 
-    Null and empty texts have size 0.  A document is taken whole or not at all in each pass, so a
-    source misses its target by half a document at most.
+    The documents are mixed, and the words counted in the mixed texts; rows equal in id, source and
+    size have equal shares of them.  Null and empty texts have size 0.  A document is taken whole or
+    not at all in each pass, so a source misses its target by half a document at most.
     """
-    rows = copies(docs.select(F.col(id_col), F.col(source), word_count(text).alias("_words")), mixture, id_col, source)
-    return rows.select(id_col, F.col("_words").alias("size"), F.col("_size").alias("source_size"), F.col("_target").alias("target"), (F.col("_words") * F.col("_copies")).alias("taken"))
+    docs = docs.select(id_col, text, source)
+    key = [F.col(id_col).alias("_id"), F.col(source).alias("_from"), word_count(text).alias("_length")]
+    mixed = mix(docs, mixture, id_col, source).select(*key).groupBy("_id", "_from", "_length").agg(F.count("*").alias("_found"))
+    sizes = docs.select(F.col(id_col), F.col(source), word_count(text).alias("_words"))
+    alike = sizes.groupBy(id_col, source, "_words").agg(F.count("*").alias("_rows"))
+    same = F.col(id_col).eqNullSafe(F.col("_id")) & F.col(source).eqNullSafe(F.col("_from")) & (F.col("_words") == F.col("_length"))
+    known = mixture.sources.select(F.col("source").alias("_source"), F.col("size").alias("_size"), F.col("target").alias("_target"))
+    rows = alike.join(mixed, same, "left").join(F.broadcast(known), F.col(source).eqNullSafe(F.col("_source")), "left")
+    taken = F.col("_words") * F.coalesce(F.expr("_found div _rows"), F.lit(0))
+    rows = rows.withColumn("_each", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_rows"))))
+    return rows.select(id_col, F.col("_words").alias("size"), F.col("_size").alias("source_size"), F.col("_target").alias("target"), taken.alias("taken"))

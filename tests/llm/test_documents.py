@@ -257,6 +257,16 @@ def test_targets_fill_up_to_twice_the_size(spark):
     assert got == pytest.approx({"a": 20, "b": 1230, "c": 60, "d": 1000, None: 0})
 
 
+def test_mixing_report_counts_what_is_in_the_mix(spark):
+    docs = spark.createDataFrame([(i, "a b c", "xy"[i % 2]) for i in range(40)] + [(0, "a b c", "x")], DOCS + ", source string")
+    mixture = mixing.plan_mixture(docs)
+    whole = mixing.mixture_report(docs, mixture)
+    assert whole.count() == 41 and whole.select(F.sum("taken")).first()[0] == mixing.mix(docs, mixture).count() * 3
+    part = mixing.Mixture(mixture.sources, mixture.blocks.where("source = 'x'"), mixture.seed)  # no shard takes y
+    taken = {r[0]: r[1] for r in mixing.mixture_report(docs, part).groupBy(F.col("doc_id") % 2).agg(F.sum("taken")).collect()}
+    assert taken[0] > 0 and taken[1] == 0
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(10)
     rows = [(i, words(rng, rng.randrange(1, 9)), rng.choice(["x", "x", "x", "x", "y", "z", None])) for i in range(3000)] + [(3000, None, "x"), (3001, "", None)]
