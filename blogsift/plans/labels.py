@@ -25,7 +25,7 @@ def find_mislabelled_posts(registry: DataFrame, normal_tokens: DataFrame, spam_t
     features = posts.materialised_features(posts.posts_of(normal_tokens, registry, (1,)), posts.posts_of(spam_tokens, registry, (2,)), width)
     examples = posts.examples_from_features(registry, features).groupBy(*ids).agg(F.count("*").alias("n_rows"))
     examples = materialise(examples.withColumn("fold", keyed_fold("url", folds, seed)), "examples")
-    terms = features.where(F.col("bucket").isNotNull()).join(examples, ids).groupBy("fold", "label", "bucket").agg(F.sum(F.col("tf") * F.col("n_rows")).alias("total"))
+    terms = features.where(F.col("bucket").isNotNull()).join(examples.hint("shuffle_hash"), ids).groupBy("fold", "label", "bucket").agg(F.sum(F.col("tf") * F.col("n_rows")).alias("total"))
     sizes = examples.groupBy("fold", "label").agg(F.sum("n_rows").cast("double").alias("total")).select("fold", "label", F.lit(-1).alias("bucket"), "total")
     sums = terms.unionByName(sizes).collect()  # a row per fold, label and bucket
 
@@ -38,7 +38,7 @@ def find_mislabelled_posts(registry: DataFrame, normal_tokens: DataFrame, spam_t
                 target[key] = target.get(key, 0) + r["total"]
         model = naive_bayes.fit_from_sums(counts, totals, width, [posts.NORMAL, posts.SPAM], posts.POST_CLASSES)
         own = examples.where(F.col("fold") == fold)
-        judged.append(own.join(naive_bayes.spam_margins(features.join(own.select(*ids), ids, "left_semi"), ids, model), ids))
+        judged.append(own.join(naive_bayes.spam_margins(features, ids, model), ids))
     found = reduce(DataFrame.unionByName, judged).where((F.col("margin") > 0) != (F.col("label") == posts.SPAM))
     result = materialise(found.select(*ids, F.round(F.abs("margin"), 3).alias("doubt"), "n_rows"), "mislabelled")
     discard(features)

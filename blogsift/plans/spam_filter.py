@@ -36,5 +36,5 @@ def learn_post_spam_filter(
     trained = posts.train_posts_nb(registry, normal_tokens, spam_tokens, width=width)
     model = balanced_model(trained.model)
     test = trained.examples.where(~F.col("is_train")).select("url", "label").distinct()
-    feats = trained.features.join(test, ["url", "label"], "left_semi").select("url", "bucket", "tf")
+    feats = trained.features.join(test.hint("shuffle_hash"), ["url", "label"], "left_semi").select("url", "bucket", "tf")
     return naive_bayes.predict_terms(feats, ["url"], model)

@@ -49,7 +49,7 @@ def choose_spam_threshold(registry: DataFrame, normal_tokens: DataFrame, spam_to
     trained = posts.train_posts_nb(registry, normal_tokens, spam_tokens)
     ids = ["url", "label"]
     test = trained.examples.where(~F.col("is_train")).select(*ids)
-    margins = naive_bayes.spam_margins(trained.features.join(test.distinct(), ids, "left_semi"), ids, trained.model)
+    margins = naive_bayes.spam_margins(trained.features, ids, trained.model)
     scored = test.join(margins, ids).select("label", F.round("margin", 3).alias("score"))
     result = rank_thresholds(scored, max_percent)
     trained.release()

@@ -68,7 +68,7 @@ def update_spam_model(registry: DataFrame, normal_tokens: DataFrame, spam_tokens
     results, learned, before = [], 0, None
     for month in sorted(sizes):
         new = examples.where(F.col("month") == month).select(*ids)
-        own = materialise(features.join(new.distinct(), ids, "left_semi"), "month-features")
+        own = materialise(features.join(new.distinct().hint("shuffle_hash"), ids, "left_semi"), "month-features")
         outcome = (None, None, None)
         if before:
             labelled = new.join(naive_bayes.predict_terms(own, ids, load_model(spark, before, "naive_bayes", width)), ids)

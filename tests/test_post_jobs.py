@@ -4,7 +4,9 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
+from blogsift.operators import naive_bayes
 from blogsift.operators import tokens as token_ops
 from blogsift.operators.predictions import model_disagreements
 from blogsift.plans import messages, posts, registration, scoring
@@ -74,6 +76,40 @@ def test_features_are_hashed_for_registered_posts_only(tables):
     assert plan.index("Aggregate") < plan.index("Generate") < plan.index("LeftSemi")
 
 
+def test_larger_token_tables_are_dealt_to_more_tasks_and_never_sorted(spark, tables, monkeypatch):
+    registry, normal, spam = tables
+    monkeypatch.setattr(token_ops, "ROWS_PER_TASK", 2)
+    features = posts.post_features(posts.posts_of(normal, registry, (1,)))
+    assert features.rdd.getNumPartitions() == 1 + normal.count() // 2
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        examples = posts.examples_from_features(registry, features.withColumn("label", F.lit(posts.NORMAL)))
+        counts = naive_bayes.class_bucket_sums(examples, features.withColumn("label", F.lit(posts.NORMAL)), ["url", "label"])
+        urls = registry.where("job_id = 3")
+        for rows in (posts.post_features(posts.posts_of(normal, registry, (1,))), scoring.scoring_tokens(normal, spam, urls)):
+            assert "Sort" not in rows._jdf.queryExecution().executedPlan().toString()
+        assert "ShuffledHashJoin [url" in counts._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_models_without_each_fold_equal_those_fitted_one_by_one(spark):
+    examples = spark.createDataFrame(
+        [("a", 0.0, 0), ("a", 0.0, 0), ("b", 0.0, 1), ("c", 1.0, 1), ("d", 1.0, 2), ("e", 0.0, 2)], "url string, label double, fold int"
+    )
+    hashed = spark.createDataFrame(
+        [(u, y, h, 1.0 + k) for k, (u, y) in enumerate([("a", 0.0), ("b", 0.0), ("c", 1.0), ("d", 1.0), ("e", 0.0)]) for h in (-7, 3, 13)],
+        "url string, label double, bucket int, tf double",
+    )
+    features, ids = posts.rebucket(hashed, 10), ["url", "label"]
+    assert {r["bucket"] for r in features.collect()} == {3}
+    models = naive_bayes.fit_without_each_fold(examples, features, ids, 3, 10, [0.0, 1.0])
+    for fold, model in enumerate(models):
+        others = examples.where(F.col("fold") != fold).select(*ids)
+        assert model == naive_bayes.fit_naive_bayes(others, features, ids, 10, labels=[0.0, 1.0])
+
+
 def test_resumed_scoring_drops_logged_urls_before_it_reads_tokens(spark, tables, workdir):
     registry, normal, spam = tables
     model = posts.train_posts_nb(*tables, ratio=1.0).model
