@@ -20,8 +20,7 @@ def compare_post_models(registry: DataFrame, normal_tokens: DataFrame, spam_toke
     """
     trained = posts.train_posts_nb(registry, normal_tokens, spam_tokens)
     train = trained.examples.where("is_train").select("url", "label")
-    arrays = logistic.example_arrays(train, trained.features.where(F.col("bucket").isNotNull()), ["url", "label"])
-    regression = logistic.fit_logistic(arrays, trained.model.width, iterations, class_names=posts.POST_CLASSES)
+    regression = logistic.fit_logistic(posts.training_arrays(train, trained.features), trained.model.width, iterations, class_names=posts.POST_CLASSES)
 
     def outcome(name: str, model) -> DataFrame:
         count = lambda label, prediction: F.count_if((F.col("label") == label) & (F.col("prediction") == prediction))
@@ -49,19 +48,19 @@ def tune_posts_nb(
     """
     normal, spam = posts.posts_of(normal_tokens, registry, (1,)), posts.posts_of(spam_tokens, registry, (2,))
     ids, results = ["url", "label"], []
+    hashed = posts.materialised_features(normal, spam, None)  # for all widths
+    examples = posts.examples_from_features(registry, hashed).select(*ids, keyed_fold("url", folds, seed).alias("fold")).persist()
     for width in sorted(widths):
-        features = posts.materialised_features(normal, spam, width)
-        examples = posts.examples_from_features(registry, features).select(*ids, keyed_fold("url", folds, seed).alias("fold")).persist()
+        features = posts.rebucket(hashed, width)
+        models = naive_bayes.fit_without_each_fold(examples, features.where(F.col("bucket").isNotNull()), ids, folds, width, [posts.NORMAL, posts.SPAM], posts.POST_CLASSES)
         parts = []
-        for fold in range(folds):
-            others, own = examples.where(F.col("fold") != fold), examples.where(F.col("fold") == fold)
-            model = naive_bayes.fit_naive_bayes(others.select(*ids), features.where(F.col("bucket").isNotNull()), ids, width, labels=[posts.NORMAL, posts.SPAM], class_names=posts.POST_CLASSES)
-            labelled = naive_bayes.predict_terms(features.join(own.select(*ids).distinct(), ids, "left_semi"), ids, model)
-            parts.append(own.join(labelled, ids).select("label", "prediction"))
+        for fold, model in enumerate(models):
+            own = examples.where(F.col("fold") == fold)
+            parts.append(own.join(naive_bayes.predict_terms(features, ids, model), ids).select("label", "prediction"))
         row = naive_bayes.accuracy(reduce(DataFrame.unionByName, parts)).first()
         results.append((width, row["n_test"], row["n_correct"], row["accuracy"]))
-        examples.unpersist()
-        discard(features)
+    examples.unpersist()
+    discard(hashed)
     best = max(results, key=lambda r: (r[2], -r[0]))[0]
     posts.train_posts_nb(registry, normal_tokens, spam_tokens, ratio=1.0, width=best, model_path=model_path).release()
     return registry.sparkSession.createDataFrame([(*r, r[0] == best) for r in results], "width int, n_examples long, n_correct long, accuracy double, chosen boolean")
