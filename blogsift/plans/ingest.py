@@ -1,8 +1,7 @@
 """Ingestion with validation: clean rows go to a table, the rest to quarantine with a reason.
 
-Every row is classified in one pass and written to a single output partitioned by
-``accepted``.  The input's rows are counted separately, and the written ones must add up to
-that number.
+Every row is classified and written to an output partitioned by ``accepted``.  The input's rows
+are counted separately, and the written ones must add up to that number.
 """
 
 from __future__ import annotations
@@ -44,7 +43,13 @@ def line_reason(value: str = "value"):
 
 
 def _write_checked(spark: SparkSession, classified: DataFrame, n_read: int, out_dir: str, clean_cols: list[str]) -> Ingested:
-    classified.write.mode("errorifexists").partitionBy("accepted").parquet(out_dir)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(out_dir)
+    if folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        raise FileExistsError(out_dir)
+    # One write per kind: a single one would first sort all rows by kind.
+    for accepted in (True, False):
+        part = classified.where(F.col("accepted") == accepted).drop("accepted")
+        part.write.mode("errorifexists").parquet(f"{out_dir}/accepted={str(accepted).lower()}")
     written = spark.read.parquet(out_dir).withColumn("accepted", F.col("accepted").cast("boolean"))
     counts = {bool(r["accepted"]): int(r["n"]) for r in written.groupBy("accepted").agg(F.count(F.lit(1)).alias("n")).collect()}
     n_clean, n_bad = counts.get(True, 0), counts.get(False, 0)

@@ -4,6 +4,7 @@ The message lines below are made up for the test.
 """
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from blogsift.plans import ingest
 from blogsift.sources.tables import SchemaMismatch
@@ -52,3 +53,14 @@ def test_token_table_without_declared_columns_fails(spark, workdir):
     spark.createDataFrame([("u", "a", "NNG", 0)], "url string, name string, type string, pos int").write.parquet(f"{workdir}/ok")
     with pytest.raises(SchemaMismatch):
         ingest.ingest_token_tables(spark, f"{workdir}/bad", f"{workdir}/ok", f"{workdir}/out")
+
+
+def test_rows_are_written_without_a_sort_and_never_over_another_output(spark, workdir, monkeypatch):
+    schema = "url string, name string, type string, pos int"
+    spark.createDataFrame([("u", "a", "NNG", 0), ("u", None, "NNG", 1)], schema).write.parquet(f"{workdir}/tokens")
+    partitioned = []
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda self, *cols: partitioned.append(cols) or self)
+    out = ingest.ingest_token_tables(spark, f"{workdir}/tokens", f"{workdir}/tokens", f"{workdir}/out")
+    assert (out.n_clean, out.n_quarantined, partitioned) == (2, 2, [])
+    with pytest.raises(FileExistsError):
+        ingest.ingest_token_tables(spark, f"{workdir}/tokens", f"{workdir}/tokens", f"{workdir}/out")
