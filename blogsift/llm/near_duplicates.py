@@ -139,27 +139,69 @@ def confirm(pairs: DataFrame, docs: DataFrame, id_col: str, text: str, size: int
     return both.where(100 * shared >= percent * (F.size("sa") + F.size("sb") - shared)).select("a", "b")
 
 
-def loose_ends(members: DataFrame, bits: DataFrame, joined: DataFrame, floor: float) -> DataFrame:
-    """(id, component) of documents that share a bucket with another component, and may belong to it.
+def spanning(left: np.ndarray, right: np.ndarray, near: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Links (a, b) that connect what all links would: about one per document, not one per pair.
 
-    Every member has met its bucket's hub already, so one side of such a pair lies outside the
-    hub's component.  It is to meet the whole component of the hub, and the component of every
-    other document outside it that the estimate does not rule out.
+    ``near`` holds, for each of ``left``, the places in ``right`` that it is linked with.
+    """
+    group = np.arange(len(right))
+    found = []
+    for a, hits in zip(left, near):
+        if not len(hits):
+            continue
+        met, first = np.unique(group[hits], return_index=True)
+        found += [(a, b) for b in right[hits[first]] if a != b]
+        if len(met) > 1:
+            group[np.isin(group, met)] = met[0]
+    return found
+
+
+def likeness(bits: np.ndarray) -> np.ndarray:
+    """``estimate`` of every row of packed bits with every row."""
+    words = MINIMA // 64
+    differ = np.zeros((len(bits), len(bits)))
+    for w in range(words):
+        planes = [np.bitwise_xor.outer(bits[:, p * words + w], bits[:, p * words + w]) for p in range(BITS)]
+        differ += np.bitwise_count(np.bitwise_or.reduce(planes))
+    chance = 0.5**BITS
+    return (1 - differ / MINIMA - chance) / (1 - chance)
+
+
+def neighbourhoods(apart: DataFrame, floor: float) -> DataFrame:
+    """(id, component_id) of documents of different components that share a bucket and may be linked.
+
+    A bucket's documents meet in blocks of about ``MEMBERS``, and only links that connect them leave
+    a block, so a large group of similar documents is never written out as pairs.
+    """
+    cells = apart.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band", F.ceil(F.col("n") / F.lit(MEMBERS)).cast("int").alias("cells"))
+    rows = apart.join(cells, "band").withColumn("cell", F.pmod(F.xxhash64("id"), "cells").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)))
+
+    def links(block: pa.Table) -> pa.Table:
+        ids, component = block["id"].to_numpy(), block["component"].to_numpy()
+        bits = block["signature"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(ids), -1)
+        near = (likeness(bits) >= floor) & (component[:, None] != component)
+        found = np.array(spanning(ids, ids, [np.flatnonzero(row) for row in near]), np.int64).reshape(-1, 2)
+        return pa.table({"a": found[:, 0], "b": found[:, 1]})
+
+    blocks = rows.select("band", F.least("cell", "other").alias("lo"), F.greatest("cell", "other").alias("hi"), "id", "component", "signature")
+    return components(materialise(blocks.groupBy("band", "lo", "hi").applyInArrow(links, "a long, b long"), "neighbours"))
+
+
+def loose_ends(members: DataFrame, bits: DataFrame, joined: DataFrame) -> DataFrame:
+    """Documents that share a bucket with its hub, but not the hub's component.
+
+    Per bucket and document: its own component, the hub's (``main``), whether that has other members
+    (``grown``), and the document's packed bits.
     """
     owner = joined.select("id", "component_id")
     hubs = owner.select(F.col("id").alias("hub"), F.col("component_id").alias("hub_component"))
     placed = members.where("n > 2").join(owner, "id", "left").join(hubs, "hub", "left")
     placed = placed.select("band", "id", F.coalesce("component_id", "id").alias("component"), F.coalesce("hub_component", "hub").alias("main"), F.col("hub_component").isNotNull().alias("grown"))
-    apart = materialise(placed.where("component <> main").join(bits, "id"), "apart")
-    left = apart.select("band", F.col("id").alias("a"), F.col("component").alias("of_a"), F.col("signature").alias("one"))
-    right = apart.select("band", F.col("component").alias("of_b"), F.col("signature").alias("other"))
-    met = left.join(right.withColumnRenamed("band", "band_b"), (F.col("band") == F.col("band_b")) & (F.col("of_b") < F.col("of_a")) & (estimate("one", "other") >= floor))
-    # A hub alone in its component has met all members of the bucket.
-    return apart.where("grown").select("id", F.col("main").alias("component")).union(met.select("a", "of_b")).distinct()
+    return placed.where("component <> main").join(bits, "id")
 
 
 def confirm_components(ends: DataFrame, joined: DataFrame, docs: DataFrame, id_col: str, text: str, size: int, percent: int) -> DataFrame:
-    """Links (a, b) between the documents in ``ends`` and the members of the components named there.
+    """Links (a, b) that connect the documents in ``ends`` with the members of the components named there.
 
     Members and askers meet in blocks of about ``MEMBERS``, so each set is sent once per block and
     not once per pair, and a large component is compared in many tasks.
@@ -184,13 +226,12 @@ def confirm_components(ends: DataFrame, joined: DataFrame, docs: DataFrame, id_c
         sizes = np.array([len(s) for s in right["shingles"]], np.int64)
         owner = np.repeat(np.arange(len(right)), sizes)
         found = []
-        for a, own in zip(left["id"], left["shingles"]):
+        for own in left["shingles"]:
             order = np.sort(own)
             hit = order[np.minimum(np.searchsorted(order, flat), len(order) - 1)] == flat
             both = np.bincount(owner[hit], minlength=len(right))
-            near = np.flatnonzero(100 * both >= percent * (sizes + len(own) - both))
-            found += [(a, b) for b in right["id"].to_numpy()[near] if a != b]
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+            found.append(np.flatnonzero(100 * both >= percent * (sizes + len(own) - both)))
+        return pd.DataFrame(spanning(left["id"].to_numpy(), right["id"].to_numpy(), found), columns=["a", "b"], dtype="int64")
 
     keys = ["component", "cell", "salt"]
     return askers.groupBy(*keys).cogroup(block.groupBy(*[f"{k}_b" for k in keys])).applyInPandas(links, "a long, b long")
@@ -226,10 +267,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     links = materialise(confirm(stars, docs, id_col, text, words, percent), "links")
     joined = components(links)
 
-    # Documents still apart from a component with which they share a bucket meet all its members.
-    ends = materialise(loose_ends(members, bits, joined, floor), "ends")
-    more = materialise(confirm_components(ends, joined, docs, id_col, text, words, percent), "links")
-    joined = components(links.unionByName(more))
+    # Every member has met its bucket's hub, so a link still missing has an end outside the hub's
+    # component.  Such documents meet all members of that component, and those like them outside it.
+    # A hub alone in its component has met all members of the bucket.
+    apart = materialise(loose_ends(members, bits, joined), "apart")
+    ends = materialise(apart.where("grown").select("id", F.col("main").alias("component")).distinct(), "ends")
+    near = neighbourhoods(apart, floor)
+    for asking, groups in ((ends, joined), (near.select("id", F.col("component_id").alias("component")), near)):
+        links = links.unionByName(materialise(confirm_components(asking, groups, docs, id_col, text, words, percent), "links"))
+    joined = components(links)
 
     owner = classes.join(joined, classes.class_id == joined.id, "left").select(*keys, F.coalesce("component_id", "class_id").alias("component_id"))
     out = signed.join(owner, keys, "left").select("id", "n_shingles", F.coalesce("component_id", "id").alias("component_id"))

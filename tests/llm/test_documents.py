@@ -93,6 +93,24 @@ def test_short_texts_at_the_threshold_are_linked(spark, size, percent, length):
     assert got.where("component_id = doc_id - doc_id % 2").count() == len(rows)
 
 
+def test_similar_documents_are_not_written_out_as_pairs(spark):
+    """Of 400 documents in one bucket, alike enough to be compared, each leaves about one link and not 399."""
+    links = near_duplicates.spanning(np.arange(400), np.arange(400), [np.arange(400)] * 400)
+    assert len(links) < 800
+    rows = [(band, i, i, [7 if i < 400 else -1] * 6) for band in (1, 2) for i in range(401)]
+    apart = spark.createDataFrame(rows, "band long, id long, component long, signature array<long>")
+    near = near_duplicates.neighbourhoods(apart, 0.6).collect()
+    assert sorted(map(tuple, near)) == [(i, 0) for i in range(400)]
+
+
+def test_estimates_of_many_equal_those_of_pairs(spark):
+    bits = np.random.default_rng(5).integers(-(2**63), 2**63, (4, 6), dtype=np.int64)
+    bits[1, :5] = bits[0, :5]
+    pairs = spark.createDataFrame([(bits[i].tolist(), bits[j].tolist()) for i in range(4) for j in range(4)], "one array<long>, other array<long>")
+    want = [r[0] for r in pairs.select(near_duplicates.estimate("one", "other")).collect()]
+    assert near_duplicates.likeness(bits.view(np.uint64)).ravel() == pytest.approx(want)
+
+
 def test_components_of_a_long_chain(spark):
     order = random.Random(2).sample(range(200), 200)
     edges = spark.createDataFrame(list(zip(order, order[1:])), "a long, b long")
