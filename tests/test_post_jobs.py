@@ -94,6 +94,14 @@ def test_larger_token_tables_are_dealt_to_more_tasks_and_never_sorted(spark, tab
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
+def test_larger_unions_of_tokens_are_dealt_to_more_tasks(spark, monkeypatch):
+    rows = spark.createDataFrame([("u", f"w{k % 30}", "NNG", k) for k in range(50)] + [("u", None, None, 0)] * 2, TOKENS)
+    monkeypatch.setattr("blogsift.operators.tokens.ROWS_PER_TASK", 10)
+    union = token_ops.union_tokens(rows, rows)
+    assert union.rdd.getNumPartitions() == 11
+    assert sorted(map(str, union.collect())) == sorted(map(str, rows.select("url", "name", "type").distinct().collect()))
+
+
 def test_models_without_each_fold_equal_those_fitted_one_by_one(spark):
     examples = spark.createDataFrame(
         [("a", 0.0, 0), ("a", 0.0, 0), ("b", 0.0, 1), ("c", 1.0, 1), ("d", 1.0, 2), ("e", 0.0, 2)], "url string, label double, fold int"
