@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from blogsift.functions.text import is_kept
 from blogsift.session import materialise
@@ -14,20 +15,20 @@ from blogsift.session import materialise
 def unit_vectors(weights: DataFrame, width: int) -> DataFrame:
     """(url, features) from the long-form ``weights`` (url, bucket, tfidf): a sparse vector of length 1 per post.
 
-    A post without any weight keeps a zero vector.
+    A post without any weight keeps a zero vector.  The vectors are written column by column, as
+    Parquet holds sparse vectors, and read back as such.
     """
-
-    @F.udf(VectorUDT())
-    def vector(cells):
-        length = sum(c["tfidf"] ** 2 for c in cells) ** 0.5
-        return SparseVector(width, {c["bucket"]: c["tfidf"] / length for c in cells if c["tfidf"]})
-
-    return weights.groupBy("url").agg(F.collect_list(F.struct("bucket", "tfidf")).alias("cells")).select("url", vector("cells").alias("features"))
+    cell = F.when(F.col("tfidf") != 0, F.struct("bucket", "tfidf"))
+    posts = weights.groupBy("url").agg(F.sort_array(F.collect_list(cell)).alias("cells"), F.sqrt(F.sum(F.col("tfidf") ** 2)).alias("length"))
+    values = F.transform("cells", lambda c: c["tfidf"] / F.col("length"))
+    sparse = F.struct(F.lit(0).cast("tinyint").alias("type"), F.lit(width).alias("size"), F.col("cells.bucket").alias("indices"), values.alias("values"))
+    schema = T.StructType([T.StructField("url", T.StringType()), T.StructField("features", VectorUDT())])
+    return materialise(posts.select("url", sparse.alias("features")), "post-vectors", schema)
 
 
 def group_by_topic(weights: DataFrame, width: int, topics: int = 20, steps: int = 20, seed: int = 1) -> DataFrame:
     """(url, topic): one of at most ``topics`` groups, from 0, for every post of ``weights``."""
-    vectors = materialise(unit_vectors(weights, width), "post-vectors")
+    vectors = unit_vectors(weights, width)
     if vectors.isEmpty():
         return vectors.select("url", F.lit(0).alias("topic"))
     model = KMeans(k=topics, maxIter=steps, seed=seed, initSteps=5, predictionCol="topic").fit(vectors)

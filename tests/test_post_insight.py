@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from blogsift import catalog
@@ -136,6 +137,13 @@ def test_topics_explain_most_of_what_plain_clusters_do(spark, small, workdir):
     assert Counter(r["topic"] for r in terms) == dict.fromkeys(set(got.values()), 10)
 
 
+def test_vectors_of_posts_are_made_without_python(spark):
+    weights = spark.createDataFrame([("p", 7, 4.0), ("p", 2, 3.0), ("p", 5, 0.0), ("zero", 1, 0.0)], "url string, bucket int, tfidf double")
+    vectors = topics.unit_vectors(weights, 10)
+    assert dict(map(tuple, vectors.collect())) == {"p": SparseVector(10, {2: 0.6, 7: 0.8}), "zero": SparseVector(10, {})}
+    assert "EvalPython" not in vectors._jdf.queryExecution().executedPlan().toString()
+
+
 def test_no_posts_have_no_topics(spark):
     none = spark.createDataFrame([], "url string, bucket int, tfidf double")
     assert topics.group_by_topic(none, 1000).count() == 0
