@@ -1,11 +1,14 @@
 """Explaining, comparing and tuning post classifiers, term trends and registry repair, worked out by hand."""
 
 import datetime as dt
+import functools
 import hashlib
 import math
+import re
 
 import pytest
 
+from blogsift.operators.naive_bayes import NaiveBayesModel
 from blogsift.operators.registry import repaired_urls
 from blogsift.operators.trends import term_trends
 from blogsift.plans import posts, registration, scoring, selection
@@ -29,6 +32,20 @@ def test_explained_verdicts(spark):
     assert got == [("n2", 1, 0.0, "a", 1, round(for_normal, 6)), ("s2", 1, 1.0, "b", 1, round(for_spam, 6)), ("x", 1, 1.0, "b", 2, round(2 * for_spam, 6))]
 
 
+def test_terms_of_a_long_post_are_ranked_bucket_by_bucket(spark):
+    counts = {f"t{k}": 1 + k * 7 % 5 for k in range(60)}
+    tokens = spark.createDataFrame([("long", term, f"N{i}", i) for term, n in counts.items() for i in range(n)], TOKENS)
+    theta = [[math.log((1 + (b + c) % 3) / 10) for b in range(4)] for c in (0, 1)]
+    model = NaiveBayesModel([0.0, 1.0], posts.POST_CLASSES, [math.log(0.5)] * 2, theta, 4)
+    bucket = lambda term: functools.reduce(lambda h, c: h * 31 + ord(c), term, 0) % 4
+    lean = {term: n * (theta[1][bucket(term)] - theta[0][bucket(term)]) for term, n in counts.items()}
+    sign = 1 if sum(lean.values()) > 0 else -1
+    want = sorted((-round(sign * x, 6), term) for term, x in lean.items() if sign * x > 0)[:5]
+    got = scoring.explain_verdicts(registrations(spark, [(3, "long")]), tokens, tokens.limit(0), model, top=5)
+    assert [(r["rank"], -r["weight"], r["term"]) for r in got.orderBy("rank").collect()] == [(k, *w) for k, w in enumerate(want, 1)]
+    assert re.search(r"WindowGroupLimit \[url#\d+, bucket#\d+", got._jdf.queryExecution().executedPlan().toString())
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Twenty posts of each class that one term tells apart, and five normal ones that look like spam."""
