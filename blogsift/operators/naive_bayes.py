tune_posts_nb: make the post features once and read them less often

Symptom: Choosing the feature width read and hashed both token tables twice, and read the hashed features once for every pair of width and fold.
Evidence: On 0.09 GB of input the query read 238 million rows and shuffled 799 MB; its plans held 160 exchanges and 86 sorts, and the slowest stage, which hashes the tokens, ran a second time for the final model.
Fix: One pass sums the terms for all widths, one pass per width scores the posts with the models of all folds, and the final model is trained on the features that exist already.
Effect: at 1 GB of input CPU 2278 -> 1356 s, shuffle 8.21 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 5.61 -> 2.51 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 10709 -> 5272 s, shuffle 48.98 -> 25.96 GB, spill 0.00 -> 0.00 GB, read 34.03 -> 14.95 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 2278 -> 1192 s, shuffle 7.44 -> 3.95 GB, spill 0.00 -> 0.00 GB, read 5.18 -> 2.31 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -10,7 +10,8 @@ map-side partial aggregation, so a document is never gathered into one row.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,20 +57,25 @@ def class_counts(examples: DataFrame) -> DataFrame:
     return examples.groupBy("label").agg(F.count(F.lit(1)).alias("n_examples"))
 
 
-def class_bucket_sums(examples: DataFrame, features: DataFrame, ids: list[str], by: tuple[str, ...] = ("label",)) -> DataFrame:
+def class_bucket_sums(
+    examples: DataFrame, features: DataFrame, ids: list[str], by: tuple[str, ...] = ("label",), widths: Sequence[int] = ()
+) -> DataFrame:
     """Summed term counts per (label, bucket) over the examples, or per other columns of theirs and bucket.
 
     ``examples`` holds one row per example (ids, label) and may repeat ids; ``features``
     holds long-form counts (ids, bucket, tf) once per id.  Examples are first reduced to
     a multiplicity per (ids, label), so repeated examples multiply counts instead of
     repeating the join.  The join holds these in memory and lets the features pass unsorted.
+
+    With ``widths``, the features' buckets are whole hash codes, and the sums come per width and
+    its buckets from one pass over the features.
     """
     mult = examples.groupBy(*dict.fromkeys([*ids, *by])).agg(F.count(F.lit(1)).alias("mult"))
-    return (
-        features.join(mult.hint("shuffle_hash"), ids)
-        .groupBy(*by, "bucket")
-        .agg(F.sum(F.col("tf") * F.col("mult")).alias("total"))
-    )
+    counted = features.join(mult.hint("shuffle_hash"), ids)
+    if widths:
+        counted = counted.withColumn("width", F.explode(F.array(*map(F.lit, widths)))).withColumn("bucket", F.pmod("bucket", "width"))
+        by = (*by, "width")
+    return counted.groupBy(*by, "bucket").agg(F.sum(F.col("tf") * F.col("mult")).alias("total"))
 
 
 def fit_from_sums(
@@ -130,28 +136,33 @@ def fit_without_each_fold(
     features: DataFrame,
     ids: list[str],
     folds: int,
-    width: int,
+    width: int | Sequence[int],
     labels: list[float],
     class_names: list[str] | None = None,
-) -> list[NaiveBayesModel]:
+) -> list[NaiveBayesModel] | dict[int, list[NaiveBayesModel]]:
     """Per fold, from 0, the model ``fit_naive_bayes`` gives on the examples (ids, label, fold) of all others.
 
+    For several widths, ``features`` hold whole hash codes as buckets, and each width gets such a list.
     The features are read once: a model's sums are those of its folds added up.
     """
+    widths = [width] if isinstance(width, int) else list(width)
     sizes = examples.groupBy("fold", "label").agg(F.count(F.lit(1)).cast("double").alias("total"))
-    sums = class_bucket_sums(examples, features, ids, ("fold", "label"))
-    rows = sizes.select("fold", "label", F.lit(-1).alias("bucket"), "total").unionByName(sums).collect()
-    models = []
-    for fold in range(folds):
+    sums = class_bucket_sums(examples, features, ids, ("fold", "label"), widths)
+    columns = ["fold", "label", "width", "bucket", "total"]
+    rows = sizes.withColumns({"width": F.lit(0), "bucket": F.lit(-1)}).select(*columns).unionByName(sums).collect()
+
+    def without(left_out: int, wanted: int) -> NaiveBayesModel:
         counts: dict[float, int] = {}
         totals: dict[tuple[float, int], float] = {}
-        for r in rows:
-            if r["fold"] != fold and r["bucket"] == -1:
-                counts[r["label"]] = counts.get(r["label"], 0) + int(r["total"])
-            elif r["fold"] != fold:
-                totals[r["label"], r["bucket"]] = totals.get((r["label"], r["bucket"]), 0.0) + r["total"]
-        models.append(fit_from_sums(counts, totals, width, labels, class_names))
-    return models
+        for fold, label, row_width, bucket, total in rows:
+            if fold != left_out and bucket == -1:
+                counts[label] = counts.get(label, 0) + int(total)
+            elif fold != left_out and row_width == wanted:
+                totals[label, bucket] = totals.get((label, bucket), 0.0) + total
+        return fit_from_sums(counts, totals, wanted, labels, class_names)
+
+    models = {w: [without(fold, w) for fold in range(folds)] for w in widths}
+    return models[width] if isinstance(width, int) else models
 
 
 def best_label(scores: list[Column], labels: list[float]) -> Column:
@@ -173,27 +184,37 @@ def model_table(model: NaiveBayesModel, spark: SparkSession) -> DataFrame:
     return table
 
 
-def predict_terms(term_rows: DataFrame, ids: list[str], model: NaiveBayesModel, valid: str | None = None) -> DataFrame:
+def predict_terms(term_rows: DataFrame, ids: list[str], model: NaiveBayesModel | list[NaiveBayesModel], valid: str | None = None) -> DataFrame:
     """Most probable label per document, ties to the lower label.
 
     ``term_rows`` has one row per term occurrence (ids, bucket), or long-form counts
     with a ``tf`` column; a null bucket stands for a document without terms, which is
     scored by its prior alone.  When ``valid`` names a boolean column, documents where
     it is false get a null prediction.
+
+    Several models of one width and the same labels read the rows once, and ``prediction`` is an array in their order.
     """
     spark = term_rows.sparkSession
     weight = F.col("tf") if "tf" in term_rows.columns else F.lit(1.0)
-    c = len(model.labels)
-    joined = term_rows.join(model_table(model, spark), "bucket", "left")
+    models = model if isinstance(model, list) else [model]
+    every = replace(
+        models[0],
+        labels=[label for m in models for label in m.labels],
+        log_prior=[prior for m in models for prior in m.log_prior],
+        log_theta=[theta for m in models for theta in m.log_theta],
+    )
+    c, n_labels = len(every.labels), len(models[0].labels)
+    joined = term_rows.join(model_table(every, spark), "bucket", "left")
     aggs = [F.sum(weight * F.col(f"theta_{i}")).alias(f"s_{i}") for i in range(c)]
     if valid:
         aggs.append(F.max(F.col(valid).cast("int")).alias("_valid"))
     scored = joined.groupBy(*ids).agg(*aggs)
-    scores = [F.lit(model.log_prior[i]) + F.coalesce(F.col(f"s_{i}"), F.lit(0.0)) for i in range(c)]
-    pred = best_label(scores, model.labels)
+    scores = [F.lit(every.log_prior[i]) + F.coalesce(F.col(f"s_{i}"), F.lit(0.0)) for i in range(c)]
+    best = [best_label(scores[i : i + n_labels], models[0].labels).cast("double") for i in range(0, c, n_labels)]
+    pred = F.array(*best) if isinstance(model, list) else best[0]
     if valid:
         pred = F.when(F.col("_valid") == 1, pred)
-    return scored.select(*ids, pred.cast("double").alias("prediction"))
+    return scored.select(*ids, pred.alias("prediction"))
 
 
 def spam_margins(features: DataFrame, ids: list[str], model: NaiveBayesModel) -> DataFrame:

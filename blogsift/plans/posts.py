@@ -145,16 +145,19 @@ def train_posts_nb(
     width: int = CLASSIFIER_WIDTH,
     model_path: str | None = None,
     every_post: bool = False,
+    features: DataFrame | None = None,
 ) -> TrainedPosts:
     """Fit Naive Bayes on the training posts; save it to ``model_path`` (never overwriting) when given.
 
     Features cover the registered posts of jobs 1 and 2, or with ``every_post`` those of both tables.
+    A job that has made them already, in ``width`` buckets, gives them as ``features``; then no token is read.
     """
     from blogsift.sources.models import save_model
 
-    if not every_post:
-        normal_tokens, spam_tokens = posts_of(normal_tokens, registry, (1,)), posts_of(spam_tokens, registry, (2,))
-    features = materialised_features(normal_tokens, spam_tokens, width)
+    if features is None:
+        if not every_post:
+            normal_tokens, spam_tokens = posts_of(normal_tokens, registry, (1,)), posts_of(spam_tokens, registry, (2,))
+        features = materialised_features(normal_tokens, spam_tokens, width)
     # One row per registry row, read by the fit and by every evaluation; kept cached
     # (spilling to disk when memory is short) for the life of the returned object.
     examples = examples_from_features(registry, features, seed, ratio).persist()

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blogsift.functions.sampling import keyed_fold
 from blogsift.operators import logistic, naive_bayes
 from blogsift.plans import posts
-from blogsift.session import discard, materialise
+from blogsift.session import materialise
 
 
 def compare_post_models(registry: DataFrame, normal_tokens: DataFrame, spam_tokens: DataFrame, iterations: int = 100) -> DataFrame:
@@ -50,17 +48,18 @@ def tune_posts_nb(
     ids, results = ["url", "label"], []
     hashed = posts.materialised_features(normal, spam, None)  # for all widths
     examples = posts.examples_from_features(registry, hashed).select(*ids, keyed_fold("url", folds, seed).alias("fold")).persist()
+    models = naive_bayes.fit_without_each_fold(
+        examples, hashed.where(F.col("bucket").isNotNull()), ids, folds, sorted(widths), [posts.NORMAL, posts.SPAM], posts.POST_CLASSES
+    )
     for width in sorted(widths):
-        features = posts.rebucket(hashed, width)
-        models = naive_bayes.fit_without_each_fold(examples, features.where(F.col("bucket").isNotNull()), ids, folds, width, [posts.NORMAL, posts.SPAM], posts.POST_CLASSES)
-        parts = []
-        for fold, model in enumerate(models):
-            own = examples.where(F.col("fold") == fold)
-            parts.append(own.join(naive_bayes.predict_terms(features, ids, model), ids).select("label", "prediction"))
-        row = naive_bayes.accuracy(reduce(DataFrame.unionByName, parts)).first()
+        by_fold = naive_bayes.predict_terms(posts.rebucket(hashed, width), ids, models[width])
+        # A post is labelled by the model that has not learned its fold.
+        own = F.get("prediction", F.col("fold").cast("int")).alias("prediction")
+        row = naive_bayes.accuracy(examples.join(by_fold, ids).select("label", own)).first()
         results.append((width, row["n_test"], row["n_correct"], row["accuracy"]))
     examples.unpersist()
-    discard(hashed)
     best = max(results, key=lambda r: (r[2], -r[0]))[0]
-    posts.train_posts_nb(registry, normal_tokens, spam_tokens, ratio=1.0, width=best, model_path=model_path).release()
+    posts.train_posts_nb(
+        registry, normal_tokens, spam_tokens, ratio=1.0, width=best, model_path=model_path, features=posts.rebucket(hashed, best)
+    ).release()
     return registry.sparkSession.createDataFrame([(*r, r[0] == best) for r in results], "width int, n_examples long, n_correct long, accuracy double, chosen boolean")

@@ -69,6 +69,32 @@ def test_equally_good_widths_give_the_smallest(spark, labelled, workdir):
     assert load_model(spark, f"{workdir}/best", kind="naive_bayes", width=100, hash_name="java").width == 100
 
 
+def test_widths_are_tuned_on_features_made_once(spark, workdir, monkeypatch):
+    """Posts registered twice or under both jobs, without a term, and tokens without a text or tag."""
+    names = {**{f"p{i}": "abc"[i % 3] for i in range(18)}, "blank": " "}
+    tokens = spark.createDataFrame([(u, n, "NNG", 0) for u, n in names.items()] + [("p1", None, "NNG", 1), ("untagged", "a", None, 0)], TOKENS)
+    rows = [(1 + (n == "b"), u) for u, n in names.items()]
+    registry = registrations(spark, rows + rows[:4] + [(2, "p0"), (2, "blank"), (1, "untagged"), (1, "gone")])
+    made, make = [], posts.materialised_features
+    monkeypatch.setattr(posts, "materialised_features", lambda *args: made.append(args) or make(*args))
+    got = {r["width"]: (r["n_examples"], r["n_correct"]) for r in selection.tune_posts_nb(registry, tokens, tokens, f"{workdir}/best", widths=(2, 50)).collect()}
+    assert len(made) == 1
+
+    fold = lambda u: int(hashlib.md5(f"1100:{u}".encode()).hexdigest()[:8], 16) % 3
+    examples = [(r["url"], r["job_id"] - 1.0) for r in registry.collect() if r["url"] in names]
+    for width in (2, 50):
+        correct = 0
+        for url, label in examples:
+            score = []
+            for y in (0.0, 1.0):
+                learned = [names[u] for u, other in examples if other == y and fold(u) != fold(url)]
+                terms = [ord(n) % width for n in learned if n != " "]
+                prior = math.log((len(learned) + 1) / (sum(fold(u) != fold(url) for u, _ in examples) + 2))
+                score.append(prior + (math.log((terms.count(ord(names[url]) % width) + 1) / (len(terms) + width)) if names[url] != " " else 0))
+            correct += float(score[1] > score[0]) == label
+        assert got[width] == (len(examples), correct)
+
+
 def test_term_trends(spark):
     dates = [("p", 1), ("p", 3), ("q", 2), ("r", 4), ("undated", None), ("no tokens", 3)]
     registry = spark.createDataFrame([(3, u, None, m and dt.datetime(2026, m, 1)) for u, m in dates], REGISTRY)

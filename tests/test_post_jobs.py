@@ -116,6 +116,12 @@ def test_models_without_each_fold_equal_those_fitted_one_by_one(spark):
     for fold, model in enumerate(models):
         others = examples.where(F.col("fold") != fold).select(*ids)
         assert model == naive_bayes.fit_naive_bayes(others, features, ids, 10, labels=[0.0, 1.0])
+    assert naive_bayes.fit_without_each_fold(examples, hashed, ids, 3, [4, 10], [0.0, 1.0]) == {
+        width: naive_bayes.fit_without_each_fold(examples, posts.rebucket(hashed, width), ids, 3, width, [0.0, 1.0]) for width in (4, 10)
+    }
+    one_by_one = [dict(((r["url"], r["label"]), r["prediction"]) for r in naive_bayes.predict_terms(features, ids, m).collect()) for m in models]
+    at_once = naive_bayes.predict_terms(features, ids, models).collect()
+    assert len(at_once) == 5 and all(r["prediction"] == [found[r["url"], r["label"]] for found in one_by_one] for r in at_once)
 
 
 def test_resumed_scoring_drops_logged_urls_before_it_reads_tokens(spark, tables, workdir):
