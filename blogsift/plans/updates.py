update_spam_model: deal the post features out once, not once a month

Symptom: Every month's test and training shuffled the features of all posts to pick out those of the month, so the shuffle grew with the number of months times the number of posts.
Evidence: On 0.09 GB of input with 11 months, the query shuffled 1011 MB, 64 MB of it again for each month, and read 166 million rows.
Fix: The features meet the months of their posts in one join and are written sorted by month, so that a month reads its own rows and skips the others.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1820 -> 1254 s, shuffle 10.28 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 2.70 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 7817 -> 4676 s, shuffle 61.94 -> 22.86 GB, spill 0.00 -> 0.00 GB, read 18.74 -> 11.90 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1579 -> 1296 s, shuffle 9.12 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 2.89 -> 2.56 GB, longest task 5 -> 9 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from blogsift.operators import naive_bayes
 from blogsift.operators.features import CLASSIFIER_WIDTH
+from blogsift.operators.tokens import by_post
 from blogsift.plans import posts
 from blogsift.session import discard, materialise
 from blogsift.sources.models import load_model, save_model
@@ -64,11 +65,16 @@ def update_spam_model(registry: DataFrame, normal_tokens: DataFrame, spam_tokens
     rows = dated.select("url", label.alias("label"), F.to_date(F.date_trunc("month", "reg_date")).alias("month")).where(F.col("label").isNotNull())
     examples = materialise(rows.join(features.select(*ids).distinct(), ids, "left_semi"), "examples")
     sizes = dict(map(tuple, examples.groupBy("month").agg(F.count("*")).collect()))
+    # Dealt out once for all months.  In files sorted by month, a month's rows are found without reading the others.
+    n_rows = features.count()
+    months = by_post(examples, "url", at_most=n_rows).distinct().hint("shuffle_hash")
+    by_month = materialise(by_post(features, "url", at_most=n_rows).join(months, ids).sortWithinPartitions("month"), "month-features")
+    discard(features)
 
     results, learned, before = [], 0, None
     for month in sorted(sizes):
         new = examples.where(F.col("month") == month).select(*ids)
-        own = materialise(features.join(new.distinct().hint("shuffle_hash"), ids, "left_semi"), "month-features")
+        own = by_month.where(F.col("month") == month).drop("month")
         outcome = (None, None, None)
         if before:
             labelled = new.join(naive_bayes.predict_terms(own, ids, load_model(spark, before, "naive_bayes", width)), ids)
@@ -78,6 +84,5 @@ def update_spam_model(registry: DataFrame, normal_tokens: DataFrame, spam_tokens
         path = version_path(folder, month)
         learned = learn(spark, new, own, path, before, width)
         before = path
-        discard(own)
-    discard(features)
+    discard(by_month)
     return spark.createDataFrame(results, RESULTS)

@@ -1,5 +1,6 @@
 """Thresholds, model updates, label checks, campaigns, search and topics, against plain versions over small invented tables."""
 
+import datetime as dt
 import math
 import random
 import unicodedata
@@ -55,6 +56,26 @@ def test_the_last_version_equals_a_model_trained_at_once(spark, small, workdir):
     assert tuple(got[2])[3:] == (pairs[1.0, 1.0], pairs[1.0, 0.0], pairs[0.0, 1.0])
 
 
+def test_features_are_dealt_out_once_for_all_months(spark, workdir, monkeypatch):
+    """A post registered in two months and twice in one, one without a term, one without a date."""
+    day = lambda month: month and dt.datetime(2026, month, 5)
+    dates = [("n1", 1), ("n2", 1), ("s1", 1), ("s1", 1), ("s1", 3), ("n1", 3), ("s2", 3), ("blank", 3), ("s3", None), ("gone", 2)]
+    registry = spark.createDataFrame([(1 + (u[0] == "s"), u, None, day(m)) for u, m in dates], REGISTRY)
+    terms = {"n1": "a", "n2": "a", "s1": "b", "s2": "b", "s3": "a", "blank": " "}
+    tokens = spark.createDataFrame([(u, n, "NNG", 0) for u, n in terms.items()] + [("n2", None, "NNG", 1)], TOKENS)
+    written, write = [], updates.materialise
+    monkeypatch.setattr(updates, "materialise", lambda df, label: written.append(label) or write(df, label))
+    got = updates.update_spam_model(registry, tokens, tokens, workdir).orderBy("month").collect()
+    assert [(r["month"].month, *tuple(r)[1:]) for r in got] == [(1, 0, 4, None, None, None), (3, 4, 4, 2, 0, 0)]
+    assert written == ["examples", "month-features"]
+
+
+def test_no_dated_registration_gives_no_month(spark, workdir):
+    registry = spark.createDataFrame([(1, "n", None, None)], REGISTRY)
+    tokens = spark.createDataFrame([("n", "a", "NNG", 0)], TOKENS)
+    assert updates.update_spam_model(registry, tokens, tokens, workdir).collect() == []
+
+
 def test_posts_under_the_wrong_label(spark):
     """Two normal posts read like spam, one of them registered twice."""
     names = {**{f"n{i}": "a" for i in range(12)}, **{f"s{i}": "b" for i in range(12)}, "odd1": "b", "odd2": "b"}
