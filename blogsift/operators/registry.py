repair_registry: work out URL keys for distinct URLs only

Symptom: Repairing the registry spent most of its CPU time on string work over the token tables, although it needs only their distinct URLs.
Evidence: Of 232 CPU seconds on 0.09 GB of input, 202 went into one scan of 25 million token rows: Spark built the comparable form of every row's URL to drop nulls before a join, and scanned the tables a second time for the other join.
Fix: Rows without a URL are dropped first and the key can no longer be null, so both joins share one scan and the key is built after the URLs are made distinct.
Effect: at 1 GB of input CPU 2372 -> 322 s, shuffle 0.17 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.14 GB, longest task 60 -> 4 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 12414 -> 927 s, shuffle 1.04 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.80 GB, longest task 58 -> 13 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 2148 -> 351 s, shuffle 0.17 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.14 GB, longest task 52 -> 4 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -101,8 +101,10 @@ def repaired_urls(registry: DataFrame, *token_tables: DataFrame) -> DataFrame:
     ``status`` is ``exact`` for an analysed URL, ``repaired`` if one analysed URL is comparable,
     ``ambiguous`` if several are and ``unmatched`` if none is; only repaired rows change their URL.
     """
-    analysed = reduce(DataFrame.unionByName, [t.select("url") for t in token_tables]).distinct()
-    alike = analysed.groupBy(comparable_url().alias("_key")).agg(F.count(F.lit(1)).alias("_n"), F.min("url").alias("_url"))
+    analysed = reduce(DataFrame.unionByName, [t.select("url") for t in token_tables]).where(F.col("url").isNotNull()).distinct()
+    # For a key that could be null, Spark would first work it out for every token row, to drop the nulls before the join.
+    key = F.coalesce(comparable_url(), F.lit(""))
+    alike = analysed.groupBy(key.alias("_key")).agg(F.count(F.lit(1)).alias("_n"), F.min("url").alias("_url"))
     # Registered URLs are looked up once each, however often they are registered.
     wanted = registry.select("url").distinct()
     known = wanted.join(analysed.withColumn("_exact", F.lit(True)), "url", "left").withColumn("_key", comparable_url()).join(alike, "_key", "left")

@@ -114,3 +114,15 @@ def test_registry_repair(spark, workdir):
     assert sorted((r["registered_url"], r["status"], r["url"]) for r in fixed.collect()) == sorted(zip(stored, want, urls))
     again = repaired_urls(fixed.select(*registry.columns), tokens)
     assert sorted(r["url"] for r in again.collect()) == sorted(urls)
+
+
+def test_repair_works_out_keys_for_distinct_urls_only(spark, workdir):
+    """Token rows are read once and not filtered by key; a missing URL is like no other, not even the empty one."""
+    spark.createDataFrame([(u, "a", "NNG", 0) for u in ("x", "x", "[y]", None)], TOKENS).write.parquet(f"{workdir}/tokens")
+    tokens = spark.read.parquet(f"{workdir}/tokens")
+    fixed = repaired_urls(registrations(spark, [(3, "x"), (3, "y"), (3, ""), (3, "[]"), (3, None)]), tokens)
+    assert sorted((r["registered_url"], r["status"], r["url"]) for r in fixed.collect()) == [
+        ("", "unmatched", ""), ("[]", "unmatched", "[]"), ("x", "exact", "x"), ("y", "repaired", "[y]")
+    ]
+    filters = [line for line in fixed._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in line]
+    assert filters and not any("translate" in line for line in filters)
